@@ -28,8 +28,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A log table; see ``spread_narrow_scan`` for ``spread``."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_narrow_scan(df) if spread else df
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A log table stored as one large row group is read by a single task,
+    which would then decode every record alone.  Such a scan is spread
+    round-robin over the cluster's default parallelism before decoding.  A
+    large table already yields at least that many splits and is left as it
+    is, so no extra shuffle of raw records happens at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_stream_table(spark: SparkSession, path: str, name: str,
