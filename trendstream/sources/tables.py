@@ -49,10 +49,22 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str,
+def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A log table as a file stream: every new Parquet file is new records."""
+    """A log table as a file stream: every new Parquet file in ``folder`` is new records.
+
+    ``file_glob`` selects the table's files when the folder holds other
+    tables too (for example ``status_wire.parquet``).  Files are taken in
+    order of modification time.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
+
+
+def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table file of a tables folder, read as a stream."""
+    return read_stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
