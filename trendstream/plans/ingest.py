@@ -126,20 +126,27 @@ def dedupe_redelivered_statuses(spark: SparkSession, tables_dir: str) -> DataFra
                              "deliveries", "distinct_values")
 
 
-def first_delivery_text(raw: DataFrame) -> DataFrame:
-    """For each status id, the text of its first delivery (smallest offset)."""
-    st = _status_ids(raw)
-    return st.groupBy("status_id").agg(F.min_by(F.col("text"), F.col("wire_offset")).alias("text"))
+def first_delivery_tokens(raw: DataFrame, markers=(HASHTAG,), min_length: int = 3) -> DataFrame:
+    """For each status id, the counted tokens of its first delivery (smallest offset).
+
+    Only the token arrays travel through the shuffle, and ``min_by``
+    aggregates partially, so the copies of a status delivered many times
+    are reduced in each task before they meet.
+    """
+    from trendstream.operators.tokens import token_array
+    st = _status_ids(raw).select("status_id", "wire_offset",
+                                 token_array(F.col("text"), tuple(markers), min_length).alias("tokens"))
+    return st.groupBy("status_id").agg(F.min_by(F.col("tokens"), F.col("wire_offset")).alias("tokens"))
 
 
 def trending_hashtags_once_per_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten hashtags counting each status once, however often it was delivered."""
     from trendstream.operators.ranking import top_k
-    from trendstream.operators.tokens import explode_tokens, token_totals
     from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH
-    firsts = first_delivery_text(_wire(spark, tables_dir))
-    tokens = explode_tokens(firsts, "text", (HASHTAG,), TOP_LEVEL_MIN_LENGTH)
-    return top_k(token_totals(tokens)).select("rank", "token", "frequency")
+    firsts = first_delivery_tokens(_wire(spark, tables_dir), (HASHTAG,), TOP_LEVEL_MIN_LENGTH)
+    tokens = firsts.select(F.explode("tokens").alias("token"))
+    totals = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("frequency"))
+    return top_k(totals).select("rank", "token", "frequency")
 
 
 # Cross-check SQL (DuckDB).

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import HASHTAG, MENTION, clean_to_ascii_line, json_escape_ascii, \
-    normalize_language, split_on_space
+    kind_of_token, normalize_language, split_on_space
 from trendstream.operators.ranking import top_k
-from trendstream.operators.tokens import explode_tokens, token_array, token_totals
+from trendstream.operators.tokens import explode_tokens, marker_prefilter, token_array, token_totals
 from trendstream.plans.sql_common import FULL_TEXT, STATUSES, ranked
 from trendstream.sources.intake import authored, full_text_statuses, statuses
 from trendstream.sources.tables import STATUS_WIRE, read_table
@@ -63,13 +63,21 @@ def trending_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time totals of every hashtag and mention, and how many statuses hold it."""
-    st = statuses(_wire(spark, tables_dir), [], keep=["wire_offset"])
-    tokens = explode_tokens(st, "text", (HASHTAG, MENTION), TOP_LEVEL_MIN_LENGTH, keep=["wire_offset"])
-    per_status = tokens.groupBy("kind", "token", "wire_offset").agg(F.count(F.lit(1)).alias("n"))
-    return (per_status.groupBy("kind", "token")
-            .agg(F.sum("n").cast("bigint").alias("frequency"),
-                 F.count(F.lit(1)).alias("statuses")))
+    """All-time totals of every hashtag and mention, and how many statuses hold it.
+
+    Each status's tokens are counted inside the row first (distinct token ->
+    occurrences), so one partially aggregated shuffle on the token gives
+    both the occurrences and the number of statuses.
+    """
+    st = statuses(_wire(spark, tables_dir), [], keep=[])
+    toks = token_array(F.col("text"), (HASHTAG, MENTION), TOP_LEVEL_MIN_LENGTH)
+    per_status = F.transform(F.array_distinct(toks), lambda t: F.struct(
+        t.alias("token"), F.size(F.filter(toks, lambda x: x == t)).alias("n")))
+    rows = st.where(marker_prefilter(F.col("text"), (HASHTAG, MENTION))).select(
+        F.inline(per_status))
+    rows = rows.withColumn("kind", kind_of_token(F.col("token")))
+    return (rows.groupBy("kind", "token")
+            .agg(F.sum("n").cast("bigint").alias("frequency"), F.count(F.lit(1)).alias("statuses")))
 
 
 def top_k_per_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
