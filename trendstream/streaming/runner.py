@@ -36,12 +36,28 @@ class StreamSettings:
         return f"{self.checkpoint.rstrip('/')}/{name}"
 
 
+def persisted(handler):
+    """Run a batch handler on a persisted micro-batch.
+
+    A handler makes several passes over its micro-batch (checks, state,
+    publishing); persisting it for the handler's duration keeps the
+    micro-batch from being computed again for each pass.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def start_foreach_batch(stream: DataFrame, settings: StreamSettings, name: str,
                         output_mode: str, handler) -> StreamingQuery:
-    return (stream.writeStream.queryName(None if name is None else f"{name}")
+    return (stream.writeStream.queryName(name)
             .outputMode(output_mode)
             .option("checkpointLocation", settings.path(f"{name}-offsets"))
-            .foreachBatch(handler).trigger(**settings.trigger).start())
+            .foreachBatch(persisted(handler)).trigger(**settings.trigger).start())
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
