@@ -135,3 +135,25 @@ def test_ranking_ties_go_by_token_descending(spark):
     df = spark.createDataFrame(counts[5:] + counts[:5], "token string, frequency bigint")
     got = [(r.token, r.frequency) for r in top_k(df).orderBy("rank").collect()]
     assert got == counts[:10]
+
+
+def test_configured_subscription_selects_whole_words(spark):
+    from trendstream.operators.subscriptions import Subscription, keyword_pairs, subscription_pairs, subscriptions_frame
+    subs = subscriptions_frame(spark, [
+        Subscription(1, "flood", ("Flood warning", "  ", "storm")),
+        Subscription(2, "boxed", ("rain",), ("EN ",), (-10.0, -10.0, 10.0, 10.0)),
+        Subscription(3, "inverted", ("rain",), (), (10.0, -10.0, -10.0, 10.0)),
+        Subscription(4, "nothing", ("",)),
+    ])
+    # Made-up statuses for the test.
+    statuses = spark.createDataFrame([
+        (1, "A WARNING: the flood!", "en", 0.0, 0.0),
+        (2, "floods and warnings", "en", 0.0, 0.0),
+        (3, "rain, rain", " en", 10.0, -10.0),
+        (4, "rain", "fr", 0.0, 0.0),
+        (5, "storm_chaser storm", None, None, None),
+    ], "wire_offset bigint, text string, lang string, lon double, lat double")
+    kw = sorted((r.sub_id, r.wire_offset) for r in keyword_pairs(statuses, subs).collect())
+    assert kw == [(1, 1), (1, 5), (2, 3), (2, 4), (3, 3), (3, 4)]
+    full = sorted((r.sub_id, r.wire_offset) for r in subscription_pairs(statuses, subs).collect())
+    assert full == [(1, 1), (1, 5), (2, 3)]
