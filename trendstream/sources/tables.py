@@ -38,14 +38,16 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A log table stored as one large row group is read by a single task,
-    which would then decode every record alone.  Such a scan is spread
-    round-robin over the cluster's default parallelism before decoding.  A
-    large table already yields at least that many splits and is left as it
-    is, so no extra shuffle of raw records happens at scale.
+    which would then decode every record alone.  Such a scan is spread over
+    the cluster's default parallelism before decoding, by a hash of its
+    first column (the unique record offset), which spreads evenly and needs
+    no sort to stay deterministic when a task is retried.  A large table
+    already yields at least that many splits and is left as it is, so no
+    extra shuffle of raw records happens at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, df.columns[0])
     return df
 
 
