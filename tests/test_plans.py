@@ -16,7 +16,9 @@ def test_count_path_parses_once_without_python(spark, sf001):
     plan = _formatted(df)
     assert plan.count("parseJson") == 1
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("hashpartitioning") == 1
+    # One exchange on the counting key; a narrow scan may add one spreading exchange.
+    assert plan.count("hashpartitioning") - plan.count("hashpartitioning(wire_offset") == 1
+    assert plan.count("hashpartitioning(wire_offset") <= 1
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<value:binary>" in plan
 
