@@ -20,7 +20,8 @@ def test_count_path_parses_once_without_python(spark, sf001):
     assert plan.count("hashpartitioning") - plan.count("hashpartitioning(wire_offset") == 1
     assert plan.count("hashpartitioning(wire_offset") <= 1
     assert "TakeOrderedAndProject" in plan
-    assert "ReadSchema: struct<value:binary>" in plan
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert read and all("value:binary" in r and "msg_key" not in r and "arrived_at" not in r for r in read)
 
 
 def test_per_kind_top_k_limits_groups_before_the_shuffle(spark, sf001):
