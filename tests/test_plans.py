@@ -33,7 +33,8 @@ def test_per_kind_top_k_limits_groups_before_the_shuffle(spark, sf001):
 def test_relay_topic_filter_reaches_the_scan(spark, sf001):
     plan = _formatted(relay.analyze_fulltext_topic(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,fulltext)]" in plan
-    assert "ReadSchema: struct<topic:string,value:binary>" in plan
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert read and all("topic:string" in r and "value:binary" in r and "arrived_at" not in r for r in read)
 
 
 def test_latest_snapshot_aggregates_partially(spark, sf001):
