@@ -16,9 +16,9 @@ def _tables(name):
     return data_dir(name)
 
 
-@pytest.fixture(scope="module")
-def tables():
-    return _tables("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return _tables(request.param)
 
 
 def test_quarantine_matches_python_json(spark, tables):
