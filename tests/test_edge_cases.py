@@ -39,7 +39,7 @@ CASES = {
     "C12": ({"text": "#first mid #last", "user": U}, ["#first", "#last"], ["#first", "#last"], ['#last"']),
     "C13": ({"text": "#anon"}, ["#anon"], [], []),
 }
-# Raw values that are not statuses at all.
+# Raw values that are not statuses at all, made up for the test (some deliberately corrupted).
 RAW = {"C14": b'{"limit":{"track":1}}', "C15": b'{"text": "#broken', "C16": b'{"text":null,"user":{"screen_name":"u"}}',
        "C17": b"\xff\xfe#bad", "C18": b"[1, 2]", "C19": b'"#just a string"', "C20": b'{"text": 42, "user": {"screen_name": "u"}}'}
 
@@ -115,6 +115,7 @@ def test_reasons(spark, wire):
 def test_typed_fields_keep_types_apart(spark):
     from trendstream.plans.ingest import typed_statuses
     at = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up documents with fields of unexpected JSON types.
     docs = [b'{"id": "12", "text": 5, "lang": "EN", "coordinates": {"coordinates": [1.5, 2]}}',
             b'{"id": 7, "text": "x", "coordinates": {"coordinates": [1.5]}, "user": {"screen_name": 3}}']
     wire = spark.createDataFrame([(i, 0, at, "statuses", None, d) for i, d in enumerate(docs)],

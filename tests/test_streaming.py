@@ -71,7 +71,7 @@ def test_restart_resumes_without_loss_or_double_counting(spark, chunks):
     query, _ = run()
     assert not [p for p in query.recentProgress if p["numInputRows"] > 0]
 
-    stored = spark.read.parquet(state.path).collect()
+    stored = state.read_all(spark).collect()
     by_batch = {}
     for r in stored:
         by_batch.setdefault(r.batch_id, {})[r.token] = r.frequency
@@ -117,10 +117,25 @@ def test_routing_is_exactly_once_across_restarts(spark, chunks):
 def test_files_sink_replay_replaces_the_batch(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "topic")
     sink = TopicSink("files", path=path)
-    records = spark.createDataFrame([("hashtag", '{"text": "a"}')], "topic string, value string")
-    sink.publish(records, 3)
-    sink.publish(records, 3)
-    assert read_published(spark, path, "hashtag").count() == 1
+    first = spark.createDataFrame([("hashtag", '{"text": "a"}'), ("mention", '{"text": "@b"}')],
+                                  "topic string, value string")
+    sink.publish(first, 3)
+    sink.publish(first.where("topic = 'hashtag'"), 3)
+    sink.publish(first, 4)
+    got = sorted((r.batch_id, r.topic) for r in read_published(spark, path).collect())
+    assert got == [(3, "hashtag"), (4, "hashtag"), (4, "mention")]
+
+
+def test_replayed_snapshots_keep_the_newest_version(spark):
+    import datetime as dt
+    from trendstream.plans.replay import read_replayed_snapshots, write_replayed_snapshots
+    path = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "snapshots")
+    at = dt.datetime(2025, 3, 2)
+    old = spark.createDataFrame([(at, "hashtag", '{"#a": 1}')], "batch_start timestamp, kind string, snapshot string")
+    new = spark.createDataFrame([(at, "hashtag", '{"#a": 2}')], "batch_start timestamp, kind string, snapshot string")
+    write_replayed_snapshots(old, path)
+    write_replayed_snapshots(new, path)
+    assert [r.snapshot for r in read_replayed_snapshots(spark, path).collect()] == ['{"#a": 2}']
 
 
 def test_failed_publish_can_be_skipped(spark):

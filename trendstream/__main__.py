@@ -4,9 +4,9 @@
     python -m trendstream run trending_hashtags /data/feed
     python -m trendstream run parse_status /data/feed --out /data/typed
 
-With ``--out`` the result is written as Parquet (``--partition-by`` names
-columns to partition by; existing partitions of the written ones are
-replaced), otherwise it is shown.
+With ``--out`` the result is written as Parquet to a folder that must not
+exist yet (``--partition-by`` names columns to partition by), otherwise it
+is shown.
 """
 
 from __future__ import annotations
@@ -51,9 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     df = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if args.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*args.partition_by)
+            writer = writer.partitionBy(*args.partition_by)
         writer.parquet(args.out)
     else:
         df.show(truncate=False)

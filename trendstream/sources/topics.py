@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.sources import versioned
+
 LOG = logging.getLogger("trendstream.topics")
 
 
@@ -46,8 +48,9 @@ class TopicSink:
     """Where published records go.
 
     ``kind`` is ``kafka`` (``servers`` needed), ``files`` (``path`` needed:
-    one Parquet folder per topic and batch, rewritten when a batch is
-    replayed, so a replay never duplicates) or ``log``.  ``on_error`` is
+    one versioned Parquet folder per batch, partitioned by topic; a replayed
+    batch writes a newer version that replaces the earlier one for readers,
+    so a replay never duplicates) or ``log``.  ``on_error`` is
     ``raise`` or ``skip``: with ``skip`` a failed publish is logged and the
     job carries on.
     """
@@ -73,9 +76,8 @@ class TopicSink:
              .write.format("kafka").option("kafka.bootstrap.servers", self.servers)
              .options(**self.options).save())
         elif self.kind == "files":
-            (records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("topic", "batch_id").parquet(self.path))
+            versioned.write_version(records, f"{self.path.rstrip('/')}/batch_id={batch_id}",
+                                    partition_by=["topic"])
         elif self.kind == "log":
             for row in records.toLocalIterator():
                 LOG.info("%s", row.asDict())
@@ -83,7 +85,17 @@ class TopicSink:
             raise ValueError(f"unknown sink kind {self.kind!r}")
 
 
-def read_published(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """Records a ``files`` sink wrote, optionally of one topic."""
-    df = spark.read.parquet(path)
+def read_published(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame | None:
+    """Records a ``files`` sink wrote (newest version of each batch), optionally of one topic."""
+    frames = []
+    for name in versioned.list_dirs(spark, path, "batch_id="):
+        latest = versioned.latest_version(spark, f"{path.rstrip('/')}/{name}")
+        if latest is not None:
+            batch_id = int(name[len("batch_id="):])
+            frames.append(spark.read.parquet(latest).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    if not frames:
+        return None
+    df = frames[0]
+    for f in frames[1:]:
+        df = df.unionByName(f, allowMissingColumns=True)
     return df.where(F.col("topic") == topic) if topic else df

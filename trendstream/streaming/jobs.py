@@ -231,8 +231,9 @@ def start_ingest_route(source: DataFrame, settings: StreamSettings, relay_sink:
                        name: str = "ingest-route"):
     """Raw records to hashtag and mention relay messages, with quarantine and counts.
 
-    Every output of a batch is written below a folder of its batch id and
-    rewritten when the batch is replayed, so each record is routed once.
+    Every output of a batch is written below a folder of its batch id; a
+    replayed batch writes a newer version that replaces the earlier one, so
+    each record is routed once.
     """
     routed_state = BatchState(settings.path("routed"))
     quarantine = BatchState(settings.path("quarantine"))
@@ -256,7 +257,10 @@ def stream_ingest_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     query, routed = start_ingest_route(_status_stream(spark, tables_dir), st,
                                        TopicSink("files", path=st.path("relay")))
     run_until_caught_up(query)
-    return spark.read.parquet(routed.path).select("wire_offset", "topic", "text")
+    rows = routed.read_all(spark)
+    if rows is None:
+        return spark.createDataFrame([], "wire_offset bigint, topic string, text string")
+    return rows.select("wire_offset", "topic", "text")
 
 
 def _echo_statuses(rows) -> None:
@@ -290,7 +294,10 @@ def stream_ingest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     query, kept = start_ingest_clean(_status_stream(spark, tables_dir), st,
                                      TopicSink("files", path=st.path("fulltext")))
     run_until_caught_up(query)
-    return spark.read.parquet(kept.path).select("wire_offset", "author", "text")
+    rows = kept.read_all(spark)
+    if rows is None:
+        return spark.createDataFrame([], "wire_offset bigint, author string, text string")
+    return rows.select("wire_offset", "author", "text")
 
 
 def start_ingest_counts(source: DataFrame, settings: StreamSettings, name: str = "ingest-counts"):

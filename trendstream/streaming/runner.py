@@ -3,19 +3,20 @@
 Every query checkpoints offsets and state below its own folder, so a
 restarted query resumes where it stopped.  Work that needs the previous
 batch's result (the current top k, running counts) stores that result in
-a folder keyed by batch id; a replayed batch rewrites its own folder, so
-replays are harmless.
+a folder keyed by batch id; a replayed batch writes a newer version there,
+which replaces the earlier one for every reader, so replays are harmless.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendstream.sources import versioned
+
 # Catch up on everything available, then stop (tests, replays, backfills).
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -69,32 +70,53 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 class BatchState:
-    """Small results stored per batch id below a folder."""
+    """Small results stored per batch id below a folder.
+
+    Each write is a new version (see ``sources.versioned``); reading a batch
+    takes its newest complete version, so a replayed batch replaces its
+    earlier result without any file being removed.
+    """
+
+    BATCH_PREFIX = "batch_id="
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+        return f"{self.path}/{self.BATCH_PREFIX}{batch_id}"
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if batch_id < 0:
             return None
-        try:
-            return spark.read.parquet(self.batch_path(batch_id))
-        except AnalysisException:
-            return None
+        return versioned.read_latest(spark, self.batch_path(batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's result (rewriting it on replay) and read it back."""
-        df.write.mode("overwrite").parquet(self.batch_path(batch_id))
-        return df.sparkSession.read.parquet(self.batch_path(batch_id))
+        """Store a batch's result as a new version and read it back."""
+        path = versioned.write_version(df, self.batch_path(batch_id))
+        return df.sparkSession.read.parquet(path)
+
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        names = versioned.list_dirs(spark, self.path, self.BATCH_PREFIX)
+        return sorted(int(n[len(self.BATCH_PREFIX):]) for n in names)
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The result of the newest stored batch."""
-        try:
-            stored = spark.read.parquet(self.path)
-        except AnalysisException:
+        for batch_id in reversed(self.batch_ids(spark)):
+            df = self.read(spark, batch_id)
+            if df is not None:
+                return df
+        return None
+
+    def read_all(self, spark: SparkSession) -> DataFrame | None:
+        """Every batch's newest result, with its ``batch_id``."""
+        frames = []
+        for batch_id in self.batch_ids(spark):
+            path = versioned.latest_version(spark, self.batch_path(batch_id))
+            if path is not None:
+                frames.append(spark.read.parquet(path).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if not frames:
             return None
-        last = stored.agg(F.max("batch_id")).first()[0]
-        return None if last is None else stored.where(F.col("batch_id") == last).drop("batch_id")
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
