@@ -67,6 +67,15 @@ def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: st
     return reader.parquet(folder)
 
 
-def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table file of a tables folder, read as a stream."""
-    return read_stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
+def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """The table file of a tables folder, read as a stream.
+
+    A single table file arrives as one split, so with ``spread`` each
+    micro-batch is spread over the cluster's parallelism by a hash of the
+    record offset before it is decoded.  A source that already arrives in
+    many partitions (a Kafka topic, a folder of many files) needs no spread.
+    """
+    stream = read_stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, stream.columns[0])
+    return stream

@@ -61,9 +61,13 @@ def pairs_publisher(sink: TopicSink):
 
 
 def console_publisher():
-    """Print the ranking on each trigger (through the job's log)."""
+    """Print the ranking on each trigger (through the job's log).
+
+    A ranking holds at most k rows per group, so it is collected at once.
+    """
     def publish(ranked: DataFrame, batch_id: int) -> None:
-        for row in ranked.orderBy(*[c for c in ranked.columns if c != "token"]).toLocalIterator():
+        order = [c for c in ranked.columns if c != "token"]
+        for row in sorted(ranked.collect(), key=lambda r: tuple(r[c] for c in order)):
             LOG.info("batch %s: %s", batch_id, row.asDict())
     return publish
 
