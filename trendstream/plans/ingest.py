@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.functions import json as J
 from trendstream.functions.json import lossy_utf8
 from trendstream.functions.text import HASHTAG, MENTION
 from trendstream.functions.time import utc_day
@@ -41,10 +42,35 @@ def parse_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classified_records(raw: DataFrame) -> DataFrame:
     """Every record with its ``reason`` (null for a usable status)."""
+    return decode_intake(raw).select("wire_offset", "arrived_at", "value", "reason")
+
+
+def decode_intake(raw: DataFrame, full_text: bool = False) -> DataFrame:
+    """Every record decoded once: ``text`` and ``reason``, and with ``full_text``
+    also ``author`` and the resolved ``full_text``.
+
+    Jobs that need several outputs from the same records (kept rows,
+    quarantine, counts) derive them all from this one decode.
+    """
     decoded = intake.decode_records(raw, ["wire_offset", "arrived_at", "value"])
-    text = intake.FIELD_EXPRS["text"](F.col(intake.DOC))
-    return decoded.select("wire_offset", "arrived_at", "value",
-                          intake.record_reason(F.col("value"), text).alias("reason"))
+    doc = F.col(intake.DOC)
+    text = intake.FIELD_EXPRS["text"](doc)
+    cols = ["wire_offset", "arrived_at", "value", text.alias("text"),
+            intake.record_reason(F.col("value"), text).alias("reason")]
+    if full_text:
+        author = J.json_string(doc, "$.user.screen_name")
+        source = intake.full_text_source(doc)
+        cols += [author.alias("author"),
+                 F.when(author.isNotNull(), intake.resolved_text(source, doc)).alias("full_text")]
+    return decoded.select(*cols)
+
+
+def route(statuses: DataFrame) -> DataFrame:
+    """Route statuses (``wire_offset``, ``text``) to the hashtag and/or mention topic."""
+    topics = F.filter(F.array(F.when(F.col("text").contains(HASHTAG), F.lit("hashtag")),
+                              F.when(F.col("text").contains(MENTION), F.lit("mention"))),
+                      lambda t: t.isNotNull())
+    return statuses.select("wire_offset", F.explode(topics).alias("topic"), "text")
 
 
 def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,11 +95,7 @@ def malformed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def routed_statuses(raw: DataFrame) -> DataFrame:
     """Statuses routed to the hashtag and/or mention relay topic."""
-    st = intake.statuses(raw, [], keep=["wire_offset"])
-    topics = F.filter(F.array(F.when(F.col("text").contains(HASHTAG), F.lit("hashtag")),
-                              F.when(F.col("text").contains(MENTION), F.lit("mention"))),
-                      lambda t: t.isNotNull())
-    return st.select("wire_offset", F.explode(topics).alias("topic"), "text")
+    return route(intake.statuses(raw, [], keep=["wire_offset"]))
 
 
 def ingest_route_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.functions.text import HASHTAG, MENTION
+from trendstream.functions.text import HASHTAG, MENTION, clean_to_ascii_line
 from trendstream.operators import subscriptions as S
 from trendstream.operators.tokens import explode_tokens, token_array
 from trendstream.plans import ingest, relay, results
@@ -245,10 +245,13 @@ def start_ingest_route(source: DataFrame, settings: StreamSettings, relay_sink:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = ingest.classified_records(batch)
-        quarantine.write(classified.where(F.col("reason").isNotNull())
-                         .select("wire_offset", "arrived_at", "reason"), batch_id)
-        routed = routed_state.write(ingest.routed_statuses(batch), batch_id)
+        decoded = ingest.decode_intake(batch).persist()
+        try:
+            quarantine.write(decoded.where(F.col("reason").isNotNull())
+                             .select("wire_offset", "arrived_at", "reason"), batch_id)
+            routed = routed_state.write(ingest.route(decoded.where(F.col("reason").isNull())), batch_id)
+        finally:
+            decoded.unpersist()
         relay_sink.publish(ingest.relay_object_messages(routed), batch_id)
         counts.add(spark, routed.groupBy("topic").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
@@ -273,6 +276,10 @@ def _echo_statuses(rows) -> None:
         log.info("%s: %s", row["author"], row["text"])
 
 
+# Records that parse but lack an author or a resolvable full text.
+NO_AUTHOR_OR_TEXT = "no_author_or_text"
+
+
 def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sink: TopicSink,
                        name: str = "ingest-clean"):
     """Raw records to cleaned full-text messages, with quarantine."""
@@ -280,12 +287,16 @@ def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sin
     quarantine = BatchState(settings.path("quarantine"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = intake.authored(batch, keep=["wire_offset", "arrived_at"])
-        quarantine.write(
-            ingest.classified_records(batch).select("wire_offset", "arrived_at", "reason")
-            .join(decoded.where(F.col("full_text").isNotNull()).select("wire_offset"), "wire_offset", "left_anti")
-            .withColumn("reason", F.coalesce(F.col("reason"), F.lit("no_author_or_text"))), batch_id)
-        kept = kept_state.write(cleaned_full_text(batch, keep=["wire_offset"]), batch_id)
+        decoded = ingest.decode_intake(batch, full_text=True).persist()
+        try:
+            kept = decoded.where(F.col("full_text").isNotNull())
+            quarantine.write(decoded.where(F.col("full_text").isNull()).select(
+                "wire_offset", "arrived_at",
+                F.coalesce(F.col("reason"), F.lit(NO_AUTHOR_OR_TEXT)).alias("reason")), batch_id)
+            kept = kept_state.write(kept.select("wire_offset", "author",
+                                                clean_to_ascii_line(F.col("full_text")).alias("text")), batch_id)
+        finally:
+            decoded.unpersist()
         fulltext_sink.publish(ingest.fulltext_messages(kept), batch_id)
         kept.foreachPartition(_echo_statuses)
 
