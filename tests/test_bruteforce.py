@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -16,7 +17,7 @@ def _tables(name):
     return data_dir(name)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=os.environ.get("TRENDSTREAM_TEST_SCALES", "sf0.01,odd").split(","))
 def tables(request):
     return _tables(request.param)
 

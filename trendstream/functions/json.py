@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 
-def utf8_text(binary: Column) -> Column:
-    """The bytes reinterpreted as a string, without validation."""
-    return binary.cast("string")
-
-
-def is_valid_utf8(binary: Column) -> Column:
-    return F.is_valid_utf8(binary.cast("string"))
 
 
 def lossy_utf8(binary: Column) -> Column:
@@ -40,14 +33,6 @@ def first_json_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
-def is_json_object(text: Column, doc: Column) -> Column:
-    """True when the text parsed and its top-level value is an object."""
-    return doc.isNotNull() & (first_json_char(text) == F.lit("{"))
-
-
-def is_json_string_doc(text: Column, doc: Column) -> Column:
-    """True when the text parsed and its top-level value is a string."""
-    return doc.isNotNull() & (first_json_char(text) == F.lit('"'))
 
 
 def member(doc: Column, path: str) -> Column:

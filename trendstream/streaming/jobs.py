@@ -25,8 +25,8 @@ from trendstream.plans import ingest, relay, results
 from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH, cleaned_full_text, top_level_tokens
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources import intake
-from trendstream.sources.tables import (RESULT_WIRE, STATUS_WIRE, SUBSCRIPTIONS, TEXT_RELAY, read_table,
-                                        read_stream_table_in)
+from trendstream.sources.tables import (RESULT_WIRE, STATUS_WIRE, STATUS_WIRE_SCHEMA, SUBSCRIPTIONS, TEXT_RELAY,
+                                        read_stream_table_in, read_table)
 from trendstream.sources.topics import TopicSink
 from trendstream.streaming.rankings import start_running_top_k
 from trendstream.streaming.runner import (AVAILABLE_NOW, BatchState, StreamSettings, every,
@@ -34,6 +34,8 @@ from trendstream.streaming.runner import (AVAILABLE_NOW, BatchState, StreamSetti
 
 LOG = logging.getLogger("trendstream.streaming")
 
+# Refresh intervals of the two designs, for continuously running jobs:
+# StreamSettings(checkpoint, FIRST_DESIGN_TRIGGER) and so on.
 FIRST_DESIGN_TRIGGER = every(10)
 SECOND_DESIGN_TRIGGER = every(60)
 RANKED_TAGS = "ranked_tags"
@@ -125,9 +127,8 @@ def _final(spark: SparkSession, started, columns: list[str], schema: str) -> Dat
     return latest.select(*columns)
 
 
-def _status_stream(spark, tables_dir, **options) -> DataFrame:
-    stream = read_stream_table_in(spark, tables_dir, STATUS_WIRE)
-    return stream
+def _status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stream_table_in(spark, tables_dir, STATUS_WIRE)
 
 
 def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,18 +194,13 @@ def stream_trending_per_subscription(spark: SparkSession, tables_dir: str) -> Da
 def stream_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A ranking stream that skips vanished source files and failed publishes."""
     st = _settings(spark, "stream-tolerate-loss")
-    source = (spark.readStream.schema(intake_schema()).option("pathGlobFilter", f"{STATUS_WIRE}.parquet")
+    source = (spark.readStream.schema(STATUS_WIRE_SCHEMA).option("pathGlobFilter", f"{STATUS_WIRE}.parquet")
               .option("ignoreMissingFiles", "true").parquet(tables_dir))
     sink = TopicSink("files", path=st.path("published"), on_error="skip")
     started = start_trending(source, st, HASHTAG, [snapshot_publisher(sink, [])], name="tolerate-loss")
     return _final(spark, started, ["rank", "token", "frequency"], RANKING_SCHEMA)
 
 
-def intake_schema() -> str:
-    from trendstream.sources.tables import STATUS_WIRE_SCHEMA
-    return STATUS_WIRE_SCHEMA
-
-
 # Ingest ------------------------------------------------------------------
 
 class RunningCounts:
