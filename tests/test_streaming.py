@@ -155,3 +155,10 @@ def test_registered_streams_equal_batch_results(spark, sf001):
     assert _ranking(jobs.stream_trending_mentions(spark, sf001)) == _ranking(trends.trending_mentions(spark, sf001))
     got = sorted(tuple(r) for r in jobs.stream_ingest_counts(spark, sf001).collect())
     assert got == sorted(tuple(r) for r in trends.ingest_counts(spark, sf001).collect())
+
+
+def test_record_ids_are_unique_across_partitions(spark):
+    from trendstream.sources.topics import record_id
+    rows = spark.createDataFrame([(0, 5), (1, 5), (11, 0), (0, 6)], "p int, o bigint")
+    ids = [r[0] for r in rows.select(record_id(F.col("p"), F.col("o"))).collect()]
+    assert len(set(ids)) == 4 and ids[0] < ids[3]

@@ -24,18 +24,31 @@ def read_kafka_log(spark: SparkSession, servers: str, topics: list[str],
                    extra_options: dict[str, str] | None = None) -> DataFrame:
     """A Kafka subscription as a stream in the shape of the log tables.
 
-    ``failOnDataLoss`` is off by default: records that expired before they
-    were read are skipped instead of stopping the job.
+    Kafka offsets count per partition, so ``wire_offset`` combines both:
+    the partition number in the high bits and the offset in the low
+    ``OFFSET_BITS`` bits.  It is unique across partitions and keeps each
+    partition's order.  ``failOnDataLoss`` is off by default: records that
+    expired before they were read are skipped instead of stopping the job.
     """
     reader = (spark.readStream.format("kafka")
               .options(**kafka_source_options(servers, topics, starting_offsets, fail_on_data_loss))
               .options(**(extra_options or {})))
     raw = reader.load()
-    return raw.select(F.col("offset").alias("wire_offset"), F.col("partition").alias("partition_id"),
+    return raw.select(record_id(F.col("partition"), F.col("offset")).alias("wire_offset"),
+                      F.col("partition").alias("partition_id"),
                       F.col("timestamp").alias("arrived_at"), "topic",
                       F.col("key").alias("msg_key"), "value")
 
 
+# Bits of a record id that hold the per-partition offset.
+OFFSET_BITS = 48
+
+
+def record_id(partition: F.Column, offset: F.Column) -> F.Column:
+    """A log-wide record id from a partition number and its offset."""
+    return F.shiftleft(partition.cast("bigint"), OFFSET_BITS) + offset
+
+
 def kafka_source_options(servers: str, topics: list[str], starting_offsets: str,
                          fail_on_data_loss: bool) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
