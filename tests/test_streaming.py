@@ -162,3 +162,17 @@ def test_record_ids_are_unique_across_partitions(spark):
     rows = spark.createDataFrame([(0, 5), (1, 5), (11, 0), (0, 6)], "p int, o bigint")
     ids = [r[0] for r in rows.select(record_id(F.col("p"), F.col("o"))).collect()]
     assert len(set(ids)) == 4 and ids[0] < ids[3]
+
+
+def test_stored_top_ten_after_every_batch_equals_the_batch_ranking(spark, chunks):
+    import pyarrow as pa
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    for i, c in enumerate(chunks):
+        _write(folder, c, i)
+    settings = StreamSettings(fresh_checkpoint_path(spark, "test-every-batch"))
+    source = read_stream_table(spark, folder, "status_wire", max_files_per_trigger=1)
+    query, state = start_running_top_k(top_level_tokens(source, ("#",)), [], settings, "every-batch")
+    run_until_caught_up(query)
+    for batch_id in range(3):
+        seen = spark.createDataFrame(pa.concat_tables(chunks[:batch_id + 1]).to_pandas())
+        assert _ranking(state.read(spark, batch_id)) == _batch_ranking(spark, seen)
