@@ -206,3 +206,19 @@ SELECT CAST(rank AS BIGINT) AS rank, author, statuses FROM (
 
 FULL_TEXT_SOURCE_COUNTS_SQL = "WITH " + FULL_TEXT + """
 SELECT source, full_text IS NULL AS dropped, count(*) AS records FROM resolved GROUP BY ALL"""
+
+
+def _json_string_sql(col: str) -> str:
+    """DuckDB expression: an ASCII text encoded as a JSON string literal."""
+    expr = f"replace(replace({col}, '\\', '\\\\'), '\"', '\\\"')"
+    short = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r"}
+    for code in list(range(0x20)) + [0x7F]:
+        escaped = short.get(code, "\\u%04x" % code)
+        expr = f"replace({expr}, chr({code}), '{escaped}')"
+    return "'\"' || " + expr + " || '\"'"
+
+
+TRENDING_HASHTAGS_WIRE_QUOTES_SQL = "WITH " + FULL_TEXT + f""",
+wire AS (SELECT {_json_string_sql("text")} AS wire FROM cleaned),
+w_tokens AS (SELECT unnest(string_split(wire, ' ')) AS token FROM wire),
+w_totals AS (SELECT token, count(*) AS frequency FROM w_tokens WHERE starts_with(token, '#') GROUP BY token)""" + ranked("w_totals")
