@@ -100,15 +100,11 @@ class TopicSink:
 
 def read_published(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame | None:
     """Records a ``files`` sink wrote (newest version of each batch), optionally of one topic."""
-    frames = []
-    for name in versioned.list_dirs(spark, path, "batch_id="):
-        latest = versioned.latest_version(spark, f"{path.rstrip('/')}/{name}")
-        if latest is not None:
-            batch_id = int(name[len("batch_id="):])
-            frames.append(spark.read.parquet(latest).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    if not frames:
+    root = path.rstrip("/")
+    paths = [versioned.latest_version(spark, f"{root}/{name}")
+             for name in versioned.list_dirs(spark, root, "batch_id=")]
+    paths = [p for p in paths if p is not None]
+    if not paths:
         return None
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f, allowMissingColumns=True)
+    df = versioned.read_paths(spark, root, paths)
     return df.where(F.col("topic") == topic) if topic else df

@@ -67,3 +67,13 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     path = latest_version(spark, folder)
     return None if path is None else spark.read.parquet(path)
+
+
+def read_paths(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    """Read several versions below ``base`` in one scan.
+
+    Key folders (``name=value``) between ``base`` and each version become
+    columns; the version column itself is dropped.
+    """
+    df = spark.read.option("basePath", base).parquet(*paths)
+    return df.drop(VERSION_PREFIX.rstrip("="))

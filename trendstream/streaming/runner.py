@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.sources import versioned
@@ -108,15 +107,9 @@ class BatchState:
         return None
 
     def read_all(self, spark: SparkSession) -> DataFrame | None:
-        """Every batch's newest result, with its ``batch_id``."""
-        frames = []
-        for batch_id in self.batch_ids(spark):
-            path = versioned.latest_version(spark, self.batch_path(batch_id))
-            if path is not None:
-                frames.append(spark.read.parquet(path).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if not frames:
+        """Every batch's newest result, with its ``batch_id``, as one scan."""
+        paths = [versioned.latest_version(spark, self.batch_path(b)) for b in self.batch_ids(spark)]
+        paths = [p for p in paths if p is not None]
+        if not paths:
             return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return versioned.read_paths(spark, self.path, paths)
