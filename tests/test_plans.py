@@ -40,3 +40,17 @@ def test_relay_topic_filter_reaches_the_scan(spark, sf001):
 def test_latest_snapshot_aggregates_partially(spark, sf001):
     plan = _formatted(results.latest_snapshot(spark, sf001))
     assert "partial_max_by" in plan
+
+
+def _final_scans(df) -> int:
+    import re
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return len(re.findall(r"FileScan parquet [^\n]*?(status_wire|text_relay|result_wire)", final))
+
+
+def test_each_job_reads_the_log_once(spark, sf001):
+    from trendstream.plans import ingest, replay, subscriptions
+    for job in (ingest.malformed_report, replay.replay_running_top_k, subscriptions.trending_hashtags_per_subscription,
+                trends.token_totals_table, ingest.dedupe_redelivered_statuses):
+        assert _final_scans(job(spark, sf001)) == 1, job.__name__

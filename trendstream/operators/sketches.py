@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendstream.session import cut_lineage
+
 # Relative standard deviation of the distinct-count estimates (1%).
 DISTINCT_RSD = 0.01
 
@@ -43,15 +45,20 @@ def _bucket(row: F.Column, token: F.Column, width: int) -> F.Column:
     return F.pmod(F.xxhash64(row, token), F.lit(width)).cast("int")
 
 
-def count_min_sketch(tokens: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH) -> DataFrame:
+def count_min_sketch(tokens: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH,
+                     weight: str | None = None) -> DataFrame:
     """The sketch as a table (row, bucket, count) of at most depth x width rows.
 
     The aggregate is partial on the map side, so each task sends at most
-    depth x width counters to the shuffle, however hot a token is.
+    depth x width counters to the shuffle, however hot a token is.  With
+    ``weight`` each row adds that many occurrences (the sketch is linear,
+    so pre-aggregated counts give the same sketch as the occurrences).
     """
-    rows = tokens.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"), "token")
-    return (rows.select("row", _bucket(F.col("row"), F.col("token"), width).alias("bucket"))
-            .groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("count")))
+    n = F.col(weight) if weight else F.lit(1)
+    rows = tokens.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"), "token",
+                         n.alias("n"))
+    return (rows.select("row", _bucket(F.col("row"), F.col("token"), width).alias("bucket"), "n")
+            .groupBy("row", "bucket").agg(F.sum("n").cast("bigint").alias("count")))
 
 
 def sketch_estimates(sketch: DataFrame, keys: DataFrame, depth: int = CMS_DEPTH,
@@ -98,10 +105,13 @@ def heavy_hitters(tokens: DataFrame, share: float, capacity: int = MG_CAPACITY)
 
     ``est`` is at least the true count and at most the true count plus
     N / (capacity + 1).  Each partition summarises its own tokens in one
-    pass with at most ``capacity`` counters (plus one input batch).
+    pass with at most ``capacity`` counters (plus one input batch).  The
+    summaries (at most ``capacity`` + 1 rows per partition) are
+    materialised once, so the totals and the merge read them instead of
+    passing over the tokens again.
     """
-    summaries = tokens.select("token").mapInPandas(
-        _misra_gries(capacity), "token string, count bigint, seen bigint, subtracted bigint")
+    summaries = cut_lineage(tokens.select("token").mapInPandas(
+        _misra_gries(capacity), "token string, count bigint, seen bigint, subtracted bigint"))
     meta = summaries.where(F.col("token").isNull()).agg(
         F.sum("seen").alias("n"), F.sum("subtracted").alias("slack"))
     merged = (summaries.where(F.col("token").isNotNull())

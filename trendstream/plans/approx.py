@@ -13,6 +13,7 @@ from trendstream.functions.text import HASHTAG
 from trendstream.functions.time import utc_day
 from trendstream.operators import sketches
 from trendstream.plans.trends import top_level_tokens
+from trendstream.session import cut_lineage
 from trendstream.sources import intake
 from trendstream.sources.tables import STATUS_WIRE, read_table
 
@@ -43,11 +44,15 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_hashtag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every hashtag with its count-min estimate (never below the true count)."""
-    tokens = _hashtags(spark, tables_dir)
-    sketch = sketches.count_min_sketch(tokens)
-    keys = tokens.select("token").distinct()
-    return sketches.sketch_estimates(sketch, keys)
+    """Every hashtag with its count-min estimate (never below the true count).
+
+    One pass over the log: tokens are counted per token (partially on the
+    map side), the sketch is built from those counts, and every token is
+    then looked up in the sketch.
+    """
+    per_token = cut_lineage(_hashtags(spark, tables_dir).groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    sketch = sketches.count_min_sketch(per_token, weight="n")
+    return sketches.sketch_estimates(sketch, per_token.select("token"))
 
 
 def approx_heavy_hitter_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ string.  Records the jobs cannot use are kept aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import json as J
@@ -83,16 +83,17 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily counts of unusable records by reason, and their share of the day."""
+    """Daily counts of unusable records by reason, and their share of the day.
+
+    One aggregation per (day, reason), usable records included, so the
+    day's total comes from the same pass.
+    """
     rows = classified_records(_wire(spark, tables_dir)).select(
         utc_day(F.col("arrived_at")).alias("day"), "reason")
-    per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("day_records"))
-    per_reason = (rows.where(F.col("reason").isNotNull())
-                  .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("records")))
-    # One row per day on the right: a small aggregate joined by day.
-    return (per_reason.join(per_day, "day")
-            .select("day", "reason", "records",
-                    (F.col("records") / F.col("day_records")).cast("double").alias("share")))
+    counts = rows.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("records"))
+    day_total = F.sum("records").over(Window.partitionBy("day"))
+    return (counts.withColumn("share", (F.col("records") / day_total).cast("double"))
+            .where(F.col("reason").isNotNull()).select("day", "reason", "records", "share"))
 
 
 def routed_statuses(raw: DataFrame) -> DataFrame:

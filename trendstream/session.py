@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_checkpoint_path(spark: SparkSession, job_name: str) -> str:
     """A new, unused folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{job_name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and read it from there.
+
+    Used where several branches of one job consume the same expensive input
+    (for example decoded records): the input is computed once, and a lost
+    executor no longer forces a recomputation from the raw log.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
