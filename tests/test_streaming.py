@@ -151,10 +151,29 @@ def test_kafka_source_options_tolerate_expired_records():
                     "startingOffsets": "earliest", "failOnDataLoss": "false"}
 
 
-def test_registered_streams_equal_batch_results(spark, sf001):
-    assert _ranking(jobs.stream_trending_mentions(spark, sf001)) == _ranking(trends.trending_mentions(spark, sf001))
-    got = sorted(tuple(r) for r in jobs.stream_ingest_counts(spark, sf001).collect())
-    assert got == sorted(tuple(r) for r in trends.ingest_counts(spark, sf001).collect())
+STREAM_EQUALS_BATCH = [
+    ("stream_trending_hashtags", "trends", "trending_hashtags"),
+    ("stream_trending_mentions", "trends", "trending_mentions"),
+    ("stream_update_top_k", "trends", "trending_hashtags"),
+    ("stream_tolerate_loss", "trends", "trending_hashtags"),
+    ("stream_trending_full_text", "trends", "trending_hashtags_full_text"),
+    ("stream_relay_rankings", "relay", "analyze_relay_topics"),
+    ("stream_fulltext_ranking", "relay", "analyze_fulltext_topic"),
+    ("stream_trending_per_subscription", "subscriptions", "trending_hashtags_per_subscription"),
+    ("stream_ingest_route", "ingest", "ingest_route_statuses"),
+    ("stream_ingest_clean", "ingest", "ingest_clean_statuses"),
+    ("stream_ingest_counts", "trends", "ingest_counts"),
+    ("stream_dashboard_series", "results", "dashboard_series"),
+]
+
+
+@pytest.mark.parametrize("stream,module,batch", STREAM_EQUALS_BATCH, ids=[c[0] for c in STREAM_EQUALS_BATCH])
+def test_registered_streams_equal_batch_results(spark, sf001, stream, module, batch):
+    import importlib
+    got = sorted(tuple(r) for r in getattr(jobs, stream)(spark, sf001).collect())
+    plans = importlib.import_module(f"trendstream.plans.{module}")
+    assert got == sorted(tuple(r) for r in getattr(plans, batch)(spark, sf001).collect())
+    assert got
 
 
 def test_record_ids_are_unique_across_partitions(spark):
