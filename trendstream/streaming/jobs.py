@@ -116,6 +116,12 @@ def start_trending_per_subscription(source: DataFrame, subs: DataFrame, settings
 
 
 def _settings(spark: SparkSession, name: str) -> StreamSettings:
+    """A new checkpoint folder for one catch-up run.
+
+    The functions of ``(spark, tables_dir)`` catch up on what the table holds
+    (available-now) and stop; a live job passes ``FIRST_DESIGN_TRIGGER`` or
+    ``SECOND_DESIGN_TRIGGER`` to the ``start_*`` functions instead.
+    """
     return StreamSettings(fresh_checkpoint_path(spark, name), dict(AVAILABLE_NOW))
 
 

@@ -61,8 +61,20 @@ def start_foreach_batch(stream: DataFrame, settings: StreamSettings, name: str,
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an available-now query to finish and surface its error."""
-    query.awaitTermination()
+    """Wait until a query has processed everything available, then stop it.
+
+    An available-now query stops by itself; a query on a processing-time
+    trigger is stopped once all data present when this is called has been
+    processed.  A failure of the query is raised.
+    """
+    try:
+        if query.isActive:
+            query.processAllAvailable()
+    finally:
+        if query.isActive:
+            query.stop()
+        else:
+            query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name} failed: {error}")
