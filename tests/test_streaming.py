@@ -195,3 +195,19 @@ def test_stored_top_ten_after_every_batch_equals_the_batch_ranking(spark, chunks
     for batch_id in range(3):
         seen = spark.createDataFrame(pa.concat_tables(chunks[:batch_id + 1]).to_pandas())
         assert _ranking(state.read(spark, batch_id)) == _batch_ranking(spark, seen)
+
+
+def test_live_job_on_a_processing_time_trigger(spark, chunks):
+    from trendstream.streaming.runner import every
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    _write(folder, chunks[0], 0)
+    settings = StreamSettings(fresh_checkpoint_path(spark, "test-live"), every(1))
+    source = read_stream_table(spark, folder, "status_wire")
+    query, state = jobs.start_trending(source, settings, "#", name="live")
+    try:
+        query.processAllAvailable()
+        _write(folder, chunks[1], 1)
+        query.processAllAvailable()
+    finally:
+        run_until_caught_up(query)
+    assert _ranking(state.latest(spark)) == _batch_ranking(spark, spark.read.parquet(folder))
