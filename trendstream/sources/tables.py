@@ -52,14 +52,16 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, ignore_missing: bool = True) -> DataFrame:
     """A log table as a file stream: every new Parquet file in ``folder`` is new records.
 
     ``file_glob`` selects the table's files when the folder holds other
     tables too (for example ``status_wire.parquet``).  Files are taken in
-    order of modification time.
+    order of modification time.  With ``ignore_missing`` a file that is
+    gone by the time it is read (expired, moved away) is skipped instead of
+    stopping the job.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("ignoreMissingFiles", str(ignore_missing).lower())
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -26,8 +26,8 @@ from trendstream.plans import ingest, relay, results
 from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH, cleaned_full_text, top_level_tokens
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources import intake
-from trendstream.sources.tables import (RESULT_WIRE, STATUS_WIRE, STATUS_WIRE_SCHEMA, SUBSCRIPTIONS, TEXT_RELAY,
-                                        read_stream_table_in, read_table)
+from trendstream.sources.tables import (RESULT_WIRE, STATUS_WIRE, SUBSCRIPTIONS, TEXT_RELAY, read_stream_table_in,
+                                        read_table)
 from trendstream.sources.topics import TopicSink
 from trendstream.streaming.rankings import start_running_top_k
 from trendstream.streaming.runner import (AVAILABLE_NOW, BatchState, StreamSettings, every,
@@ -199,10 +199,14 @@ def stream_trending_per_subscription(spark: SparkSession, tables_dir: str) -> Da
 
 
 def stream_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A ranking stream that skips vanished source files and failed publishes."""
+    """A ranking stream that skips vanished source files and failed publishes.
+
+    File sources skip files that are gone when read (Kafka sources skip
+    expired records, ``failOnDataLoss`` off), and the publishing sink logs a
+    failed publish and carries on.
+    """
     st = _settings(spark, "stream-tolerate-loss")
-    source = (spark.readStream.schema(STATUS_WIRE_SCHEMA).option("pathGlobFilter", f"{STATUS_WIRE}.parquet")
-              .option("ignoreMissingFiles", "true").parquet(tables_dir))
+    source = read_stream_table_in(spark, tables_dir, STATUS_WIRE)
     sink = TopicSink("files", path=st.path("published"), on_error="skip")
     started = start_trending(source, st, HASHTAG, [snapshot_publisher(sink, [])], name="tolerate-loss")
     return _final(spark, started, ["rank", "token", "frequency"], RANKING_SCHEMA)
