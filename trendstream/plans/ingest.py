@@ -8,7 +8,7 @@ string.  Records the jobs cannot use are kept aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions import json as J
@@ -106,9 +106,19 @@ def ingest_route_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed_statuses(_wire(spark, tables_dir))
 
 
+def text_object_message(text: Column) -> Column:
+    """The relay message for a text: the JSON object ``{"text": ...}``."""
+    return F.to_json(F.struct(text.alias("text")))
+
+
+def json_string_message(text: Column) -> Column:
+    """The full-text message for a text: the text as a bare JSON string."""
+    return F.to_json(text.cast("variant"))
+
+
 def relay_object_messages(routed: DataFrame) -> DataFrame:
     """Relay messages as published: topic and the JSON object ``{"text": ...}``."""
-    return routed.select("topic", F.to_json(F.struct("text")).alias("value"))
+    return routed.select("topic", text_object_message(F.col("text")).alias("value"))
 
 
 def ingest_clean_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +129,7 @@ def ingest_clean_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fulltext_messages(cleaned: DataFrame) -> DataFrame:
     """Full-text relay messages: each text as a bare JSON string."""
-    return cleaned.select(F.lit("fulltext").alias("topic"),
-                          F.to_json(F.col("text").cast("variant")).alias("value"))
+    return cleaned.select(F.lit("fulltext").alias("topic"), json_string_message(F.col("text")).alias("value"))
 
 
 def _status_ids(raw: DataFrame) -> DataFrame:
