@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A JSON object that repeats a key keeps the last value, as common JSON
+    # readers do, instead of being rejected as invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
