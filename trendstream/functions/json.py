@@ -64,8 +64,12 @@ def json_number(doc: Column, path: str) -> Column:
 
 
 def is_object_at(doc: Column, path: str) -> Column:
-    """True when the value at a path is a (non-null) JSON object."""
-    return F.coalesce(json_type(doc, path).startswith("OBJECT"), F.lit(False))
+    """True when the value at a path is a (non-null) JSON object.
+
+    Only an object casts to a map, so the cast is the test; it is cheaper
+    than naming the type, which walks the whole nested value.
+    """
+    return F.try_variant_get(doc, path, "map<string,variant>").isNotNull()
 
 
 def has_member(doc: Column, path: str) -> Column:
