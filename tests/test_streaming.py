@@ -211,3 +211,24 @@ def test_live_job_on_a_processing_time_trigger(spark, chunks):
     finally:
         run_until_caught_up(query)
     assert _ranking(state.latest(spark)) == _batch_ranking(spark, spark.read.parquet(folder))
+
+
+def test_a_vanished_source_file_is_skipped(spark, chunks):
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    _write(folder, chunks[0], 0)
+    _write(folder, chunks[1], 1)
+    settings = StreamSettings(fresh_checkpoint_path(spark, "test-vanished"))
+    source = read_stream_table(spark, folder, "status_wire", max_files_per_trigger=1)
+    seen = {}
+
+    def first_batch_then_lose_the_next_file(batch, batch_id):
+        seen[batch_id] = batch.count()
+        if batch_id == 0:
+            # The second file was listed with the first batch; it disappears before it is read.
+            os.remove(os.path.join(folder, "part-1.parquet"))
+
+    query = (source.writeStream.foreachBatch(first_batch_then_lose_the_next_file)
+             .option("checkpointLocation", settings.path("offsets")).trigger(availableNow=True).start())
+    run_until_caught_up(query)
+    assert seen[0] == chunks[0].num_rows
+    assert sum(seen.values()) == chunks[0].num_rows
