@@ -66,10 +66,10 @@ def decode_records(raw: DataFrame, keep: list[str], value_col: str = "value") ->
         J.first_json_char(text).alias("first_char"),
     )
     out = raw.select(*keep, F.inline(F.array(parsed)))
-    return (out
-            .withColumn("is_object", F.col(DOC).isNotNull() & (F.col("first_char") == "{"))
-            .withColumn("is_string", F.col(DOC).isNotNull() & (F.col("first_char") == '"'))
-            .drop("first_char"))
+    parsed_ok = F.col(DOC).isNotNull()
+    return out.select(*keep, "utf8_ok", DOC,
+                      (parsed_ok & (F.col("first_char") == "{")).alias("is_object"),
+                      (parsed_ok & (F.col("first_char") == '"')).alias("is_string"))
 
 
 def with_fields(decoded: DataFrame, names: list[str]) -> DataFrame:

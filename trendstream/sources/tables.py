@@ -29,8 +29,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """A log table; see ``spread_narrow_scan`` for ``spread``."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """A log table; see ``spread_narrow_scan`` for ``spread``.
+
+    The log tables are read with their declared schema, so no file footer
+    is read on the driver to infer it.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     return spread_narrow_scan(df) if spread else df
 
 
