@@ -4,10 +4,10 @@ The first design reads ``hashtag`` and ``mention`` messages, each a JSON
 object ``{"text": ...}``, and ranks ``#`` tokens of the hashtag topic and
 ``@`` tokens of the mention topic separately (tokens of at least three code
 points).  The second reads the ``fulltext`` topic, where each message is a
-bare JSON string, and ranks ``#`` tokens of any length.  As originally
-written, the second stage casts the message bytes to text without decoding
-the JSON, so quotes and escapes leak into tokens; that form is kept as its
-own job.
+bare JSON string, and ranks ``#`` tokens of any length.  A consumer that
+casts the message bytes to text without decoding the JSON sees quotes and
+escapes inside its tokens; that ranking is kept as its own job, to compare
+with rankings published that way.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def wire_texts(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def analyze_fulltext_topic_wire_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full-text ranking as first written: message bytes cast to text."""
+    """The full-text ranking over undecoded message text: bytes cast to text, quotes kept."""
     tokens = explode_tokens(wire_texts(_relay(spark, tables_dir)), "text", (HASHTAG,), 1)
     return top_k(token_totals(tokens)).select("rank", "token", "frequency")
 
