@@ -248,7 +248,7 @@ def start_ingest_route(source: DataFrame, settings: StreamSettings, relay_sink:
     """
     routed_state = BatchState(settings.path("routed"))
     quarantine = BatchState(settings.path("quarantine"))
-    counts = RunningCounts(BatchState(settings.path("accepted")))
+    counts = RunningCounts(BatchState(settings.path("accepted"), bounded=True))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -325,7 +325,7 @@ def stream_ingest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def start_ingest_counts(source: DataFrame, settings: StreamSettings, name: str = "ingest-counts"):
     """Running accepted statuses per relay topic, reporting every hundredth."""
     counted = ingest.routed_statuses(source).groupBy("topic").count()
-    state = BatchState(settings.path("accepted"))
+    state = BatchState(settings.path("accepted"), bounded=True)
     counts = RunningCounts(state)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
@@ -366,7 +366,7 @@ def start_dashboard_series(result_stream: DataFrame, settings: StreamSettings, p
     valid = results.valid_snapshots(result_stream, ["result_offset", "published_at"])
     newest = valid.groupBy("kind").agg(
         F.max_by(F.struct("result_offset", "snapshot"), F.col("result_offset")).alias("s"))
-    state = BatchState(settings.path("latest"))
+    state = BatchState(settings.path("latest"), bounded=True)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession

@@ -58,6 +58,6 @@ def start_running_top_k(tokens: DataFrame, group: list[str], settings: StreamSet
                         mode: str = "update"):
     """Start the streaming count and top-k maintenance; returns (query, state)."""
     counts = tokens.groupBy(*group, "token").count()
-    state = BatchState(settings.path(f"{name}-top-k"))
+    state = BatchState(settings.path(f"{name}-top-k"), bounded=True)
     handler = RunningTopK(state, group, k, publishers, mode)
     return start_foreach_batch(counts, settings, name, mode, handler), state

@@ -90,8 +90,12 @@ class BatchState:
 
     BATCH_PREFIX = "batch_id="
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, bounded: bool = False):
+        """``bounded`` marks results whose size does not grow with the data
+        (a top k per group, a count per topic); they are written as one file
+        per batch instead of one per partition."""
         self.path = path.rstrip("/")
+        self.bounded = bounded
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{self.BATCH_PREFIX}{batch_id}"
@@ -103,7 +107,7 @@ class BatchState:
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's result as a new version and read it back."""
-        path = versioned.write_version(df, self.batch_path(batch_id))
+        path = versioned.write_version(df.coalesce(1) if self.bounded else df, self.batch_path(batch_id))
         return df.sparkSession.read.parquet(path)
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
