@@ -47,9 +47,13 @@ RANKING_SCHEMA = "rank bigint, token string, frequency bigint"
 # Publishers ---------------------------------------------------------------
 
 def snapshot_publisher(sink: TopicSink, group: list[str]):
-    """Publish one JSON object token -> count per group, in rank order."""
+    """Publish one JSON object token -> count per group, in rank order.
+
+    A ranking is bounded (k rows per group), so it is published from one
+    partition.
+    """
     def publish(ranked: DataFrame, batch_id: int) -> None:
-        packed = results.pack_rankings(ranked, group)
+        packed = results.pack_rankings(ranked, group).coalesce(1)
         sink.publish(packed.select(F.lit(RANKED_TAGS).alias("topic"), F.col("snapshot").alias("value")),
                      batch_id)
     return publish
@@ -58,7 +62,7 @@ def snapshot_publisher(sink: TopicSink, group: list[str]):
 def pairs_publisher(sink: TopicSink):
     """Publish each ranked row: the token as key and the count as decimal text."""
     def publish(ranked: DataFrame, batch_id: int) -> None:
-        sink.publish(ranked.select(F.lit(RANKED_PAIRS).alias("topic"), F.col("token").alias("key"),
+        sink.publish(ranked.coalesce(1).select(F.lit(RANKED_PAIRS).alias("topic"), F.col("token").alias("key"),
                                    F.col("frequency").cast("string").alias("value")), batch_id)
     return publish
 
