@@ -158,3 +158,31 @@ def test_configured_subscription_selects_whole_words(spark):
     assert kw == [(1, 1), (1, 5), (2, 3), (2, 4), (3, 3), (3, 4)]
     full = sorted((r.sub_id, r.wire_offset) for r in subscription_pairs(statuses, subs).collect())
     assert full == [(1, 1), (1, 5), (2, 3)]
+
+
+def test_matching_without_broadcast_gives_the_same_pairs(spark, sf001, monkeypatch):
+    from trendstream.operators import subscriptions as S
+    from trendstream.plans import subscriptions as P
+
+    def pairs():
+        return {name: sorted(tuple(r) for r in getattr(P, name)(spark, sf001).collect())
+                for name in ("apply_subscriptions", "filter_language", "filter_bounding_box")}
+
+    broadcast = pairs()
+    monkeypatch.setattr(S, "MAX_BROADCAST_ROWS", -1)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = P.apply_subscriptions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        shuffled = pairs()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert shuffled == broadcast
+    assert all(broadcast.values())
