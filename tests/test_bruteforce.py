@@ -175,3 +175,21 @@ def test_approximations_stay_within_their_bounds(spark, tables):
     assert set(freq) == set(counter)
     assert all(freq[t] >= c for t, c in counter.items())
     assert sum(freq[t] <= c + 0.001 * n for t, c in counter.items()) >= 0.99 * len(counter)
+
+
+def test_heavy_hitters_keep_their_bound_when_counters_run_out(spark, tables):
+    from collections import Counter as C
+    from trendstream.operators.sketches import heavy_hitters
+    from trendstream.plans.trends import top_level_tokens
+    from trendstream.sources.tables import read_table
+    counter = C()
+    for _, doc in B.statuses(tables):
+        counter.update(B.tokens(doc["text"], "#", 3))
+    n = sum(counter.values())
+    capacity, share = 50, 0.02
+    tokens = top_level_tokens(read_table(spark, tables, "status_wire"), ("#",))
+    assert len(counter) > 8 * capacity, "the summaries must have to drop counters"
+    got = {r.token: r.est for r in heavy_hitters(tokens, share, capacity=capacity).collect()}
+    slack = n / (capacity + 1)
+    assert {t for t, c in counter.items() if c >= share * n} <= set(got)
+    assert all(counter[t] <= e <= counter[t] + slack for t, e in got.items())
