@@ -193,3 +193,13 @@ def test_heavy_hitters_keep_their_bound_when_counters_run_out(spark, tables):
     slack = n / (capacity + 1)
     assert {t for t, c in counter.items() if c >= share * n} <= set(got)
     assert all(counter[t] <= e <= counter[t] + slack for t, e in got.items())
+
+
+def test_replay_fold_does_not_depend_on_segment_length(spark, tables):
+    from trendstream.operators.replay import running_top_k
+    from trendstream.plans.replay import batch_counts
+    from trendstream.sources.tables import read_table
+    counts = batch_counts(read_table(spark, tables, "status_wire"))
+    short = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=7).collect())
+    whole = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=10 ** 12).collect())
+    assert short == whole and short
