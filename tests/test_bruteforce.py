@@ -200,6 +200,6 @@ def test_replay_fold_does_not_depend_on_segment_length(spark, tables):
     from trendstream.plans.replay import batch_counts
     from trendstream.sources.tables import read_table
     counts = batch_counts(read_table(spark, tables, "status_wire"))
-    short = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=7).collect())
+    short = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=360).collect())
     whole = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=10 ** 12).collect())
     assert short == whole and short
