@@ -203,3 +203,15 @@ def test_replay_fold_does_not_depend_on_segment_length(spark, tables):
     short = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=360).collect())
     whole = sorted(tuple(r) for r in running_top_k(counts, ["kind"], segment_batches=10 ** 12).collect())
     assert short == whole and short
+
+
+def test_count_min_sketch_from_counts_equals_sketch_from_occurrences(spark, tables):
+    from pyspark.sql import functions as F
+    from trendstream.operators.sketches import count_min_sketch
+    from trendstream.plans.trends import top_level_tokens
+    from trendstream.sources.tables import read_table
+    tokens = top_level_tokens(read_table(spark, tables, "status_wire"), ("#",))
+    direct = sorted(tuple(r) for r in count_min_sketch(tokens).collect())
+    per_token = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    weighted = sorted(tuple(r) for r in count_min_sketch(per_token, weight="n").collect())
+    assert direct == weighted and direct
