@@ -41,7 +41,8 @@ CASES = {
 }
 # Raw values that are not statuses at all, made up for the test (some deliberately corrupted).
 RAW = {"C14": b'{"limit":{"track":1}}', "C15": b'{"text": "#broken', "C16": b'{"text":null,"user":{"screen_name":"u"}}',
-       "C17": b"\xff\xfe#bad", "C18": b"[1, 2]", "C19": b'"#just a string"', "C20": b'{"text": 42, "user": {"screen_name": "u"}}'}
+       "C17": b"\xff\xfe#bad", "C18": b"[1, 2]", "C19": b'"#just a string"', "C20": b'{"text": 42, "user": {"screen_name": "u"}}',
+       "C22": b'{"text": "#tail"} trailing', "C23": b'["#x"] ]x', "C24": b'  {"text": "#ok"}\r\n'}
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,8 @@ def _names(wire):
 def test_top_level_rule(wire):
     got = _by_case(top_level_tokens(wire, keep=["wire_offset"]), _names(wire))
     expected = {k: v[1] for k, v in CASES.items() if v[1]}
+    # A document surrounded by JSON whitespace is still a status.
+    expected["C24"] = ["#ok"]
     assert {k: Counter(v) for k, v in got.items()} == {k: Counter(v) for k, v in expected.items()}
 
 
@@ -109,6 +112,9 @@ def test_reasons(spark, wire):
     assert got["C19"] == "not_object"
     assert got["C20"] == "no_text"
     assert got["C21"] == "null_value"
+    assert got["C22"] == "invalid_json"
+    assert got["C23"] == "invalid_json"
+    assert got["C24"] is None
     assert all(got[k] is None for k in CASES)
 
 

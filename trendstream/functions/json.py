@@ -35,6 +35,30 @@ def first_json_char(text: Column) -> Column:
 
 
 
+def last_json_char(text: Column) -> Column:
+    """The last character before trailing JSON whitespace."""
+    return F.substring(F.rtrim(text, F.lit(JSON_WHITESPACE)), -1, 1)
+
+
+# The character that closes a document opened by each of these.
+CLOSING = {"{": "}", "[": "]", '"': '"'}
+
+
+def closes_where_it_opens(first: Column, last: Column) -> Column:
+    """False when an object, array or string document is followed by more text.
+
+    A complete object ends with its closing brace once trailing whitespace
+    is removed (likewise arrays and strings), so a different last character
+    means content after the document, which the VARIANT parser would
+    otherwise ignore.  Documents that close with the same character as
+    trailing content (``{} }``) are not told apart by this test.
+    """
+    cond = F.lit(True)
+    for opening, closing in CLOSING.items():
+        cond = F.when(first == F.lit(opening), last == F.lit(closing)).otherwise(cond)
+    return cond
+
+
 def member(doc: Column, path: str) -> Column:
     """The VARIANT at a path; SQL null when absent, variant null for JSON null."""
     return F.variant_get(doc, path, "variant")

@@ -59,11 +59,13 @@ def decode_records(raw: DataFrame, keep: list[str], value_col: str = "value") ->
     """
     text = F.col(value_col).cast("string")
     valid = F.is_valid_utf8(text)
-    doc = F.when(valid, J.parse_document(text))
+    first = J.first_json_char(text)
+    complete = J.closes_where_it_opens(first, J.last_json_char(text))
+    doc = F.when(valid & complete, J.parse_document(text))
     parsed = F.struct(
         valid.alias("utf8_ok"),
         doc.alias(DOC),
-        J.first_json_char(text).alias("first_char"),
+        first.alias("first_char"),
     )
     out = raw.select(*keep, F.inline(F.array(parsed)))
     parsed_ok = F.col(DOC).isNotNull()
