@@ -3,7 +3,9 @@
 A record's value is parsed exactly once.  The parse sits behind a generator
 (``inline`` of a one-element array) so that Catalyst cannot copy the parse
 into filters it pushes down; every later field is a cheap lookup into the
-parsed VARIANT.
+parsed VARIANT.  An object, array or string document must also end with
+its own closing character, so text after a complete document is not
+silently ignored.
 
 Record classes, in order of precedence:
 
