@@ -192,3 +192,12 @@ def test_matching_without_broadcast_gives_the_same_pairs(spark, sf001, monkeypat
                 spark.conf.set(k, v)
     assert shuffled == broadcast
     assert all(broadcast.values())
+
+
+def test_language_pairs_come_out_once_for_any_language_value(spark):
+    from trendstream.operators.subscriptions import ANY_LANGUAGE, Subscription, language_pairs, subscriptions_frame
+    subs = subscriptions_frame(spark, [Subscription(1, "any", ("x",)), Subscription(2, "en", ("x",), ("en",))])
+    # Made-up statuses, one with a language value equal to the internal any-language key.
+    statuses = spark.createDataFrame([(1, "en"), (2, ANY_LANGUAGE), (3, None)], "wire_offset bigint, lang string")
+    got = sorted((r.sub_id, r.wire_offset) for r in language_pairs(statuses, subs).collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (2, 1)]
