@@ -9,6 +9,7 @@ uncertain as they will be on new documents.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,11 +81,12 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, y: n
     return stem_weights, weights[len(chosen):]
 
 
-def fit_chain(found: list[set[str]], labels: np.ndarray) -> list[LinearModel]:
-    """A model for each column of ``labels``, in order."""
+def fit_chain(sample: Iterable[bytes], labels: np.ndarray) -> list[LinearModel]:
+    """A model for each column of ``labels``, in order, learned from the texts of ``sample``."""
     vocabulary: dict[str, int] = {}
-    columns = np.array([vocabulary.setdefault(s, len(vocabulary)) for f in found for s in sorted(f)], np.int64)
-    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    found = [np.array([vocabulary.setdefault(s, len(vocabulary)) for s in sorted(stems(text))], np.int32) for text in sample]
+    columns = np.concatenate([np.zeros(0, np.int32), *found])
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
     earlier, chain = np.zeros((len(found), 0)), []
     fold = np.arange(len(found)) % FOLDS
     for y in labels.T:
@@ -109,8 +111,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
     picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["id"])
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id"))
               .select("id", "text", *CATEGORIES).toArrow().sort_by("id"))
-    found = [stems(t) for chunk in sample.column("text").chunks for t in texts(chunk)]
-    return fit_chain(found, np.column_stack([sample.column(c).to_numpy() for c in CATEGORIES]))
+    return fit_chain((t for chunk in sample.column("text").chunks for t in texts(chunk)), np.column_stack([sample.column(c).to_numpy() for c in CATEGORIES]))
 
 
 def toxicity(docs: DataFrame, chain: list[LinearModel]) -> DataFrame:
