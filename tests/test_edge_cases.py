@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendstream.plans.trends import cleaned_full_text, top_level_tokens, wire_quoted_tokens
 from trendstream.operators.tokens import explode_tokens
@@ -135,13 +137,29 @@ def test_typed_fields_keep_types_apart(spark):
 
 def test_ranking_ties_go_by_token_descending(spark):
     from trendstream.operators.ranking import top_k
-    # A published ranking's counts, shuffled; ties must come back in descending token order.
-    # Descending code-point order puts lower case before upper case.
-    counts = [("#b", 30), ("#z", 10), ("#y", 9), ("#Z", 9), ("#e", 6), ("#d", 6), ("#c", 6), ("#a", 6), ("#B", 6),
-              ("#x", 5), ("#w", 5)]
-    df = spark.createDataFrame(counts[5:] + counts[:5], "token string, frequency bigint")
-    got = [(r.token, r.frequency) for r in top_k(df).orderBy("rank").collect()]
-    assert got == counts[:10]
+    rng = random.Random(11)
+    tokens = {"#" + "".join(rng.choices("aAzZ9é_", k=3)) for _ in range(200)}
+    counts = [(token, rng.randrange(1, 4)) for token in tokens]
+    got = [(r.token, r.frequency) for r in top_k(spark.createDataFrame(counts, "token string, frequency bigint")).orderBy("rank").collect()]
+    assert got == sorted(counts, key=lambda c: (c[1], c[0]), reverse=True)[:10]
+
+
+def test_a_value_is_exactly_one_document(spark):
+    from trendstream.functions.json import parse_document
+    values = {'{"text":"#aa"} {"text":"#bb"}': False, "5 x": False, "true false": False, '"a" "b"': False, "1,2": False, "[1],[2": False,
+              "": False, ' {"a": [1, 2]}\n': True, "null": True, "[]": True, '"end"': True}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", parse_document(F.col("v")).isNotNull().alias("ok"))
+    assert {r.v: r.ok for r in rows.collect()} == values
+
+
+def test_large_subscription_tables_are_not_broadcast(spark):
+    from trendstream.operators.subscriptions import Subscription, box_pairs, keyword_pairs, subscriptions_frame
+    statuses = spark.range(10).selectExpr("id AS wire_offset", "'a b' AS text", "'en' AS lang", "1D AS lon", "1D AS lat")
+    worlds = subscriptions_frame(spark, [Subscription(i, "world", ("a",), (), (-180.0, -90.0, 180.0, 90.0)) for i in range(50)])
+    assert box_pairs(statuses, worlds).count() == 500
+    wide = subscriptions_frame(spark, [Subscription(1, "wide", tuple(f"w{i}" for i in range(1000)))])
+    plan = keyword_pairs(statuses, wide)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
 
 
 def test_configured_subscription_selects_whole_words(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendstream.operators.ranking import top_k
 from trendstream.operators.tokens import token_totals
-from trendstream.plans import ingest
+from trendstream.plans import ingest, trends
 from trendstream.plans.trends import top_level_tokens
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources.tables import read_stream_table
@@ -218,7 +218,7 @@ def test_a_vanished_source_file_is_skipped(spark, chunks):
     _write(folder, chunks[0], 0)
     _write(folder, chunks[1], 1)
     settings = StreamSettings(fresh_checkpoint_path(spark, "test-vanished"))
-    source = read_stream_table(spark, folder, "status_wire", max_files_per_trigger=1)
+    source = read_stream_table(spark, folder, "status_wire", max_files_per_trigger=1, ignore_missing=True)
     seen = {}
 
     def first_batch_then_lose_the_next_file(batch, batch_id):
@@ -232,3 +232,17 @@ def test_a_vanished_source_file_is_skipped(spark, chunks):
     run_until_caught_up(query)
     assert seen[0] == chunks[0].num_rows
     assert sum(seen.values()) == chunks[0].num_rows
+
+
+def test_a_table_of_several_files_is_read_whole(spark, chunks, tmp_path, capsys):
+    folder = tmp_path / "status_wire.parquet"
+    folder.mkdir()
+    for i, chunk in enumerate(chunks):
+        _write(str(folder), chunk, i)
+    rows = jobs.stream_trending_hashtags(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, trends.trending_hashtags(spark, str(tmp_path)).collect()))
+    capsys.readouterr()
+    routed = jobs.stream_ingest_route(spark, str(tmp_path))
+    reports = capsys.readouterr().out
+    for topic, accepted in routed.groupBy("topic").count().collect():
+        assert reports.count(f"{topic}: ") == accepted // 100

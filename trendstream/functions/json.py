@@ -23,9 +23,21 @@ def lossy_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+# Stands behind a document while it is parsed, to show that nothing else does.
+END_MARK = "end"
+
+
 def parse_document(text: Column) -> Column:
-    """VARIANT of a JSON document, or null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON document, or null unless the text is exactly one.
+
+    The parser stops after the first document, so the text is parsed as the
+    first element of an array whose second and last element is a mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    alone = lambda w: ((F.try_variant_get(w, "$[1]", "string") == END_MARK)
+                       & F.variant_get(w, "$[2]", "variant").isNull())
+    # transform() gives the parsed array a name, so that it is parsed once.
+    return F.get(F.transform(F.array(wrapped), lambda w: F.when(alone(w), F.variant_get(w, "$[0]", "variant"))), F.lit(0))
 
 
 def first_json_char(text: Column) -> Column:
@@ -33,32 +45,6 @@ def first_json_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1)
 
 
-
-
-def last_json_char(text: Column) -> Column:
-    """The last character before trailing JSON whitespace."""
-    return F.substring(F.rtrim(text, F.lit(JSON_WHITESPACE)), -1, 1)
-
-
-# The character that closes a document opened by each of these.
-CLOSING = {"{": "}", "[": "]", '"': '"'}
-
-
-def closes_where_it_opens(first: Column, last: Column) -> Column:
-    """False when an object, array or string document is followed by more text.
-
-    A complete object ends with its closing brace once trailing whitespace
-    is removed (likewise arrays and strings), so a different last character
-    means content after the document, which the VARIANT parser would
-    otherwise ignore.  Documents that close with the same character as
-    trailing content (``{} }``) are not told apart by this test.
-    """
-    cond = F.lit(True)
-    for opening, closing in CLOSING.items():
-        cond = F.when(first == F.lit(opening), last == F.lit(closing)).otherwise(cond)
-    return cond
-
-
 def member(doc: Column, path: str) -> Column:
     """The VARIANT at a path; SQL null when absent, variant null for JSON null."""
     return F.variant_get(doc, path, "variant")

@@ -135,7 +135,7 @@ def fulltext_messages(cleaned: DataFrame) -> DataFrame:
 def _status_ids(raw: DataFrame) -> DataFrame:
     """Statuses with their id: integer ``id``, else a decimal ``id_str``."""
     st = intake.statuses(raw, ["status_id", "id_str"], keep=["wire_offset", "arrived_at", "value"])
-    from_str = F.when(F.col("id_str").rlike("^[0-9]+$"), F.col("id_str").try_cast("bigint"))
+    from_str = F.when(F.col("id_str").rlike(r"\A[0-9]+\z"), F.col("id_str").try_cast("bigint"))
     return (st.withColumn("status_id", F.coalesce(F.col("status_id"), from_str))
             .where(F.col("status_id").isNotNull()))
 

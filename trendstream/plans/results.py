@@ -95,7 +95,7 @@ def latest_pair_per_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = raw.where((F.col("topic") == RANKED_PAIRS) & F.col("msg_key").isNotNull()).select(
         "result_offset", "published_at", F.col("msg_key").cast("string").alias("token"),
         F.col("value").cast("string").alias("count_text"))
-    pairs = pairs.where(F.col("count_text").rlike("^[0-9]+$"))
+    pairs = pairs.where(F.col("count_text").rlike(r"\A[0-9]+\z"))
     latest = pairs.groupBy("token").agg(
         F.max_by(F.struct("count_text", "result_offset", "published_at"), F.col("result_offset")).alias("p"))
     return latest.select("token", F.col("p.count_text").try_cast("bigint").alias("frequency"),

@@ -56,33 +56,33 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None, ignore_missing: bool = True) -> DataFrame:
+def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                      ignore_missing: bool = False) -> DataFrame:
     """A log table as a file stream: every new Parquet file in ``folder`` is new records.
 
-    ``file_glob`` selects the table's files when the folder holds other
-    tables too (for example ``status_wire.parquet``).  Files are taken in
-    order of modification time.  With ``ignore_missing`` a file that is
-    gone by the time it is read (expired, moved away) is skipped instead of
-    stopping the job.
+    Files are taken in order of modification time.  A file that goes while
+    its batch is being read (expired, moved away) stops the job, or is
+    skipped with ``ignore_missing``.  Spark itself passes over files that
+    are gone before their batch starts.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("ignoreMissingFiles", str(ignore_missing).lower())
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The table file of a tables folder, read as a stream.
+def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str, spread: bool = True,
+                         ignore_missing: bool = False) -> DataFrame:
+    """A table of a tables folder, read as a stream; it may be one file or a folder of them.
 
     A single table file arrives as one split, so with ``spread`` each
     micro-batch is spread over the cluster's parallelism by a hash of the
     record offset before it is decoded.  A source that already arrives in
     many partitions (a Kafka topic, a folder of many files) needs no spread.
     """
-    stream = read_stream_table(spark, tables_dir, name, file_glob=f"{name}.parquet")
+    # A streaming source takes a folder or a pattern, and a single file only by a pattern.
+    path = f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+    stream = read_stream_table(spark, path, name, ignore_missing=ignore_missing)
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism, stream.columns[0])
     return stream

@@ -20,7 +20,7 @@ LOG = logging.getLogger("trendstream.topics")
 
 
 def read_kafka_log(spark: SparkSession, servers: str, topics: list[str],
-                   starting_offsets: str = "earliest", fail_on_data_loss: bool = False,
+                   starting_offsets: str = "earliest", fail_on_data_loss: bool = True,
                    extra_options: dict[str, str] | None = None) -> DataFrame:
     """A Kafka subscription as a stream in the shape of the log tables.
 

@@ -68,14 +68,14 @@ def pairs_publisher(sink: TopicSink):
 
 
 def console_publisher():
-    """Print the ranking on each trigger (through the job's log).
+    """Print the ranking on each trigger.
 
     A ranking holds at most k rows per group, so it is collected at once.
     """
     def publish(ranked: DataFrame, batch_id: int) -> None:
         order = [c for c in ranked.columns if c != "token"]
         for row in sorted(ranked.collect(), key=lambda r: tuple(r[c] for c in order)):
-            LOG.info("batch %s: %s", batch_id, row.asDict())
+            print(f"batch {batch_id}: " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()), flush=True)
     return publish
 
 
@@ -189,7 +189,7 @@ def stream_fulltext_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-text relay topic ranked as a stream, published to two sinks."""
     st = _settings(spark, "stream-fulltext-ranking")
     sink = TopicSink("files", path=st.path("published"))
-    source = read_stream_table_in(spark, tables_dir, TEXT_RELAY)
+    source = read_stream_table_in(spark, tables_dir, TEXT_RELAY, ignore_missing=True)
     started = start_fulltext_ranking(source, st, [pairs_publisher(sink), console_publisher()])
     return _final(spark, started, ["rank", "token", "frequency"], RANKING_SCHEMA)
 
@@ -210,7 +210,7 @@ def stream_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed publish and carries on.
     """
     st = _settings(spark, "stream-tolerate-loss")
-    source = read_stream_table_in(spark, tables_dir, STATUS_WIRE)
+    source = read_stream_table_in(spark, tables_dir, STATUS_WIRE, ignore_missing=True)
     sink = TopicSink("files", path=st.path("published"), on_error="skip")
     started = start_trending(source, st, HASHTAG, [snapshot_publisher(sink, [])], name="tolerate-loss")
     return _final(spark, started, ["rank", "token", "frequency"], RANKING_SCHEMA)
@@ -238,7 +238,8 @@ class RunningCounts:
         current = self.state.write(totals.select(key, "accepted"), batch_id)
         for row in totals.where(F.floor(F.col("accepted") / self.every_n)
                                 > F.floor(F.col("before") / self.every_n)).collect():
-            LOG.info("%s: %s statuses accepted (was %s)", row[key], row["accepted"], row["before"])
+            for passed in range(row["before"] // self.every_n + 1, row["accepted"] // self.every_n + 1):
+                print(f"{row[key]}: {passed * self.every_n} statuses accepted", flush=True)
         return current
 
 
