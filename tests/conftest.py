@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["status_wire", "text_relay", "result_wire", "subscriptions"]
+TABLES = ["status_wire", "text_relay", "result_wire", "subscriptions", "partition_log"]
 
 
 def data_dir(scale: str) -> str:

@@ -189,7 +189,7 @@ def test_heavy_hitters_keep_their_bound_when_counters_run_out(spark, tables):
     capacity, share = 50, 0.02
     tokens = top_level_tokens(read_table(spark, tables, "status_wire"), ("#",))
     assert len(counter) > 8 * capacity, "the summaries must have to drop counters"
-    got = {r.token: r.est for r in heavy_hitters(tokens, share, capacity=capacity).collect()}
+    got = {r.token: r.est for r in heavy_hitters(tokens, share, precision=capacity).collect()}
     slack = n / (capacity + 1)
     assert {t for t, c in counter.items() if c >= share * n} <= set(got)
     assert all(counter[t] <= e <= counter[t] + slack for t, e in got.items())

@@ -17,7 +17,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from trendstream.plans.trends import cleaned_full_text, top_level_tokens, wire_quoted_tokens
+from trendstream.plans.trends import cleaned_full_text, top_level_tokens, wire_quoted_totals
 from trendstream.operators.tokens import explode_tokens
 
 U = {"screen_name": "u"}
@@ -89,7 +89,9 @@ def test_full_text_rule(wire):
 
 def test_wire_quoted_rule(wire):
     cleaned = cleaned_full_text(wire, keep=["wire_offset"])
-    got = _by_case(wire_quoted_tokens("text", cleaned, keep=["wire_offset"]), _names(wire))
+    totals = wire_quoted_totals("text", cleaned, keep=["wire_offset"])
+    occurrences = totals.select("wire_offset", F.explode(F.expr("array_repeat(token, int(frequency))")).alias("token"))
+    got = _by_case(occurrences, _names(wire))
     expected = {k: v[3] for k, v in CASES.items() if v[3]}
     assert {k: Counter(v) for k, v in got.items()} == {k: Counter(v) for k, v in expected.items()}
 

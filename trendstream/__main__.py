@@ -18,10 +18,12 @@ from trendstream.session import build_session
 
 
 def _jobs():
-    from trendstream.plans import approx, ingest, relay, replay, results, subscriptions, trends
+    from trendstream.plans import (approx, discovery, ingest, log_health, relay, replay, reposts, results, status_table,
+                                   subscriptions, trends)
     from trendstream.streaming import jobs as streams
     out = {}
-    for module in (trends, ingest, relay, results, subscriptions, replay, approx, streams):
+    for module in (trends, discovery, reposts, ingest, status_table, relay, results, subscriptions, replay, approx,
+                   log_health, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):

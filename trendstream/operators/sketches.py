@@ -7,24 +7,16 @@
   built as an aggregate over (row, bucket), whose size is fixed by its
   parameters and never by the data.  An estimate is the minimum of a
   token's counters, never below the true count.
-- Heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``capacity`` counters while streaming its tokens, the summaries are
-  merged by summing, and the total amount each partition subtracted is
-  added back, which turns the merged counts into upper bounds that exceed
-  the truth by at most N / (capacity + 1).
+- Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which
+  keeps a fixed number of counters per task and merges them, so one pass and
+  one small shuffle find them.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.session import cut_lineage
-
 # Relative standard deviation of the distinct-count estimates (1%).
 DISTINCT_RSD = 0.01
 
@@ -73,53 +65,18 @@ def sketch_estimates(sketch: DataFrame, keys: DataFrame, depth: int = CMS_DEPTH,
     return joined.groupBy("token").agg(F.min(F.coalesce("count", F.lit(0))).cast("bigint").alias("est"))
 
 
-# Misra-Gries counters kept per partition.
-MG_CAPACITY = 999
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches):
-        counters: dict[str, int] = {}
-        subtracted = 0
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            for token, n in pdf["token"].value_counts(sort=False).items():
-                counters[token] = counters.get(token, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                subtracted += cut
-                counters = {t: n - cut for t, n in counters.items() if n > cut}
-        tokens = list(counters)
-        yield pd.DataFrame({
-            "token": pd.Series(tokens + [None], dtype=object),
-            "count": pd.Series([counters[t] for t in tokens] + [0], dtype="int64"),
-            "seen": pd.Series([0] * len(tokens) + [seen], dtype="int64"),
-            "subtracted": pd.Series([0] * len(tokens) + [subtracted], dtype="int64"),
-        })
-    return summarize
-
-
-def heavy_hitters(tokens: DataFrame, share: float, capacity: int = MG_CAPACITY) -> DataFrame:
+# A heavy hitter's estimate exceeds the truth by at most N / this.
+HITTER_PRECISION = 1000
+
+
+def heavy_hitters(tokens: DataFrame, share: float, precision: int = HITTER_PRECISION) -> DataFrame:
     """Tokens whose estimated count reaches ``share`` of all occurrences: (token, est).
 
     ``est`` is at least the true count and at most the true count plus
-    N / (capacity + 1).  Each partition summarises its own tokens in one
-    pass with at most ``capacity`` counters (plus one input batch).  The
-    summaries (at most ``capacity`` + 1 rows per partition) are
-    materialised once, so the totals and the merge read them instead of
-    passing over the tokens again.
+    N / ``precision``.
     """
-    summaries = cut_lineage(tokens.select("token").mapInPandas(
-        _misra_gries(capacity), "token string, count bigint, seen bigint, subtracted bigint"))
-    meta = summaries.where(F.col("token").isNull()).agg(
-        F.sum("seen").alias("n"), F.sum("subtracted").alias("slack"))
-    merged = (summaries.where(F.col("token").isNotNull())
-              .groupBy("token").agg(F.sum("count").alias("count")))
-    est = (F.col("count") + meta.select("slack").scalar()).cast("bigint")
-    return (merged.select("token", est.alias("est"))
-            .where(F.col("est") >= F.lit(share) * meta.select("n").scalar()))
-
-
-# The summaries run in Python workers; ship this module's code with the tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # The sketch's error is 3.5 N / its table size, which is at least 4/3 of the tracked items.
+    tracked = 4 * precision
+    found = tokens.agg(F.count("token").alias("n"), F.expr(f"approx_top_k(token, {tracked}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top").alias("token", "est"))
+            .where(F.col("est") >= F.lit(share) * F.col("n")).select("token", "est"))

@@ -15,7 +15,7 @@ from trendstream.functions import json as J
 from trendstream.functions.json import lossy_utf8
 from trendstream.functions.text import HASHTAG, MENTION
 from trendstream.functions.time import utc_day
-from trendstream.plans.sql_common import DECODED_STATUS_WIRE, FULL_TEXT, STATUSES
+from trendstream.plans.sql_common import DECODED_STATUS_WIRE, FULL_TEXT, OWN_ID, STATUSES
 from trendstream.operators.ranking import top_k
 from trendstream.operators.tokens import token_array
 from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH, cleaned_full_text
@@ -133,11 +133,9 @@ def fulltext_messages(cleaned: DataFrame) -> DataFrame:
 
 
 def _status_ids(raw: DataFrame) -> DataFrame:
-    """Statuses with their id: integer ``id``, else a decimal ``id_str``."""
-    st = intake.statuses(raw, ["status_id", "id_str"], keep=["wire_offset", "arrived_at", "value"])
-    from_str = F.when(F.col("id_str").rlike(r"\A[0-9]+\z"), F.col("id_str").try_cast("bigint"))
-    return (st.withColumn("status_id", F.coalesce(F.col("status_id"), from_str))
-            .where(F.col("status_id").isNotNull()))
+    """Statuses that have an id."""
+    st = intake.statuses(raw, ["own_id"], keep=["wire_offset", "arrived_at", "value"])
+    return st.withColumnRenamed("own_id", "status_id").where(F.col("status_id").isNotNull())
 
 
 def dedupe_redelivered_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,15 +147,13 @@ def dedupe_redelivered_statuses(spark: SparkSession, tables_dir: str) -> DataFra
     """
     st = _status_ids(_wire(spark, tables_dir)).withColumn("digest", F.sha2(F.col("value"), 256))
     per_value = st.groupBy("status_id", "digest").agg(
-        F.min_by(F.struct("wire_offset", "arrived_at"), F.col("wire_offset")).alias("first"),
+        F.min("wire_offset").alias("first_offset"), F.min_by("arrived_at", "wire_offset").alias("first_arrived_at"),
         F.count(F.lit(1)).alias("n"))
     per_status = per_value.groupBy("status_id").agg(
-        F.min_by(F.col("first"), F.col("first.wire_offset")).alias("first"),
+        F.min_by("first_arrived_at", "first_offset").alias("first_arrived_at"), F.min("first_offset").alias("first_offset"),
         F.sum("n").cast("bigint").alias("deliveries"),
         F.count(F.lit(1)).alias("distinct_values"))
-    return per_status.select("status_id", F.col("first.wire_offset").alias("first_offset"),
-                             F.col("first.arrived_at").alias("first_arrived_at"),
-                             "deliveries", "distinct_values")
+    return per_status.select("status_id", "first_offset", "first_arrived_at", "deliveries", "distinct_values")
 
 
 def first_delivery_tokens(raw: DataFrame, markers=(HASHTAG,), min_length: int = 3) -> DataFrame:
@@ -226,10 +222,7 @@ SELECT wire_offset, 'mention' AS topic, text FROM statuses WHERE contains(text,
 
 _STATUS_IDS = "WITH " + STATUSES + """,
 ids AS (
-  SELECT wire_offset, arrived_at, text, value, coalesce(
-    CASE WHEN json_type(s, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(s, '$.id') AS BIGINT) END,
-    CASE WHEN json_type(s, '$.id_str') = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.id_str'), '[0-9]+')
-         THEN TRY_CAST(json_extract_string(s, '$.id_str') AS BIGINT) END) AS status_id
+  SELECT wire_offset, arrived_at, text, value, """ + OWN_ID + """ AS status_id
   FROM statuses JOIN decoded USING (wire_offset, arrived_at, s)
 )"""
 

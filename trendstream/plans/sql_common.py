@@ -25,6 +25,12 @@ statuses AS (
   FROM objects WHERE json_type(s, '$.text') = 'VARCHAR'
 )"""
 
+# A status's id: its integer id, else its id_str if that is decimal digits.
+OWN_ID = """coalesce(
+    CASE WHEN json_type(s, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(s, '$.id') AS BIGINT) END,
+    CASE WHEN json_type(s, '$.id_str') = 'VARCHAR' AND regexp_full_match(json_extract_string(s, '$.id_str'), '[0-9]+')
+         THEN TRY_CAST(json_extract_string(s, '$.id_str') AS BIGINT) END)"""
+
 # Authored objects with the source and the resolved full text.
 FULL_TEXT = DECODED_STATUS_WIRE + "," + OBJECTS + """,
 authored AS (

@@ -102,28 +102,30 @@ def ranking_key_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.select(F.col("token").alias("key"), F.col("frequency").cast("string").alias("value"))
 
 
-def wire_quoted_tokens(text_col: str, df: DataFrame, keep=None) -> DataFrame:
-    """Hashtags of a text as seen in its JSON-encoded form.
+def wire_quoted_totals(text_col: str, df: DataFrame, keep=None) -> DataFrame:
+    """How often each hashtag occurs, as seen in the JSON-encoded form of a text.
 
     Encoding wraps the text in quotes and escapes some characters but never
     adds or removes a space, so the encoded tokens are the plain tokens
     escaped, the first with a leading quote (so it never starts with ``#``)
-    and the last with a trailing quote.  Only ``#`` tokens are escaped.
+    and the last with a trailing quote.  Words are counted before they are
+    escaped; different words stay different.
     """
     keep = keep or []
     words = split_on_space(F.col(text_col))
     exploded = df.where(F.col(text_col).contains(HASHTAG)).select(
         *keep, F.size(words).alias("n_words"), F.posexplode(words).alias("pos", "word"))
     kept = exploded.where((F.col("pos") > 0) & F.col("word").startswith(HASHTAG))
-    token = F.concat(json_escape_ascii(F.col("word")),
-                     F.when(F.col("pos") == F.col("n_words") - 1, F.lit('"')).otherwise(F.lit("")))
-    return kept.select(*keep, F.lit("hashtag").alias("kind"), token.alias("token"))
+    counted = (kept.groupBy(*keep, "word", (F.col("pos") == F.col("n_words") - 1).alias("is_last"))
+               .agg(F.count("*").alias("frequency")))
+    token = F.concat(json_escape_ascii(F.col("word")), F.when(F.col("is_last"), '"').otherwise(""))
+    return counted.select(*keep, token.alias("token"), "frequency")
 
 
 def trending_hashtags_wire_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-text ranking with tokens taken from the JSON-encoded wire form."""
     cleaned = cleaned_full_text(_wire(spark, tables_dir), keep=[])
-    return _ranking(wire_quoted_tokens("text", cleaned))
+    return top_k(wire_quoted_totals("text", cleaned)).select("rank", "token", "frequency")
 
 
 def trending_hashtags_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:

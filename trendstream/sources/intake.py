@@ -36,10 +36,17 @@ REASONS = [NULL_VALUE, INVALID_UTF8, INVALID_JSON, NOT_OBJECT, NOTICE, NO_TEXT]
 
 DOC = "doc"
 
+def own_id(doc: Column) -> Column:
+    """A status's integer ``id``, else its ``id_str`` if that is decimal digits."""
+    id_str = J.json_string(doc, "$.id_str")
+    return F.coalesce(J.json_integer(doc, "$.id"), F.when(id_str.rlike(r"\A[0-9]+\z"), id_str.try_cast("bigint")))
+
+
 # Typed status fields: name -> expression over the parsed document.
 FIELD_EXPRS = {
     "status_id": lambda d: J.json_integer(d, "$.id"),
-    "id_str": lambda d: J.json_string(d, "$.id_str"),
+    "own_id": own_id,
+    "created_at": lambda d: J.json_string(d, "$.created_at"),
     "lang": lambda d: J.json_string(d, "$.lang"),
     "text": lambda d: J.json_string(d, "$.text"),
     "screen_name": lambda d: J.json_string(d, "$.user.screen_name"),

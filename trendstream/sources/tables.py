@@ -13,6 +13,7 @@ STATUS_WIRE = "status_wire"
 TEXT_RELAY = "text_relay"
 RESULT_WIRE = "result_wire"
 SUBSCRIPTIONS = "subscriptions"
+PARTITION_LOG = "partition_log"
 
 # Schemas of the log tables, used when a table is read as a stream.
 STATUS_WIRE_SCHEMA = ("wire_offset BIGINT, partition_id INT, arrived_at TIMESTAMP, "
@@ -20,8 +21,10 @@ STATUS_WIRE_SCHEMA = ("wire_offset BIGINT, partition_id INT, arrived_at TIMESTAM
 TEXT_RELAY_SCHEMA = "relay_offset BIGINT, arrived_at TIMESTAMP, topic STRING, value BINARY"
 RESULT_WIRE_SCHEMA = ("result_offset BIGINT, published_at TIMESTAMP, topic STRING, "
                       "msg_key BINARY, value BINARY")
+PARTITION_LOG_SCHEMA = ("delivery_id BIGINT, topic STRING, partition_id BIGINT, partition_offset BIGINT, "
+                        "logged_at TIMESTAMP, msg_key BINARY, value BINARY")
 SCHEMAS = {STATUS_WIRE: STATUS_WIRE_SCHEMA, TEXT_RELAY: TEXT_RELAY_SCHEMA,
-           RESULT_WIRE: RESULT_WIRE_SCHEMA}
+           RESULT_WIRE: RESULT_WIRE_SCHEMA, PARTITION_LOG: PARTITION_LOG_SCHEMA}
 
 
 def table_path(tables_dir: str, name: str) -> str:

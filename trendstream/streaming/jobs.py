@@ -23,6 +23,7 @@ from trendstream.functions.text import HASHTAG, MENTION, clean_to_ascii_line
 from trendstream.operators import subscriptions as S
 from trendstream.operators.tokens import explode_tokens, token_array
 from trendstream.plans import ingest, relay, results
+from trendstream.plans.sql_common import STATUSES, ranked
 from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH, cleaned_full_text, top_level_tokens
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources import intake
@@ -95,6 +96,32 @@ def start_trending_full_text(source: DataFrame, settings: StreamSettings, publis
     return start_running_top_k(tokens, [], settings, name, publishers)
 
 
+def window_publisher(sink: TopicSink):
+    """Publish one JSON object token -> count per window and kind, keyed by both."""
+    def publish(ranked: DataFrame, batch_id: int) -> None:
+        packed = results.pack_rankings(ranked, ["window_start", "kind"])
+        key = F.concat_ws(" ", F.date_format("window_start", "yyyy-MM-dd'T'HH:mm'Z'"), "kind")
+        sink.publish(packed.select(F.lit(RANKED_TAGS).alias("topic"), key.alias("key"), F.col("snapshot").alias("value")),
+                     batch_id)
+    return publish
+
+
+def start_recent_trends(source: DataFrame, settings: StreamSettings, publishers=None, name: str = "recent-trends"):
+    """Top ten per kind of each hour by posting time, for an hour from every ten minutes.
+
+    Statuses without a readable posting time are left out.  A late status
+    counts in the hours it was posted in, whose rankings are then published
+    again.
+    """
+    tokens = top_level_tokens(source, fields=["created_at"])
+    # "Sun Mar 02 14:03:11 +0000 2025"; the weekday adds nothing.
+    posted = F.try_to_timestamp(F.regexp_extract("created_at", r"\A[A-Z][a-z]{2} (.*)\z", 1), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    tokens = (tokens.select("kind", "token", posted.alias("posted_at")).where("posted_at is not null")
+              .select(F.window("posted_at", "1 hour", "10 minutes").start.alias("window_start"), "kind", "token"))
+    return start_running_top_k(tokens, ["window_start", "kind"], settings, name, publishers,
+                               few_groups=False, only_changed=True)
+
+
 def start_relay_rankings(relay_stream: DataFrame, settings: StreamSettings, publishers=None,
                          name: str = "relay-rankings"):
     """Top ten per kind over the hashtag and mention relay topics."""
@@ -116,7 +143,7 @@ def start_trending_per_subscription(source: DataFrame, subs: DataFrame, settings
     st = st.withColumn("tokens", token_array(F.col("text"), (HASHTAG,), TOP_LEVEL_MIN_LENGTH))
     pairs = S.subscription_pairs(st, subs)
     tokens = pairs.select("sub_id", F.explode("tokens").alias("token"))
-    return start_running_top_k(tokens, ["sub_id"], settings, name, publishers)
+    return start_running_top_k(tokens, ["sub_id"], settings, name, publishers, few_groups=False)
 
 
 def _settings(spark: SparkSession, name: str) -> StreamSettings:
@@ -202,6 +229,15 @@ def stream_trending_per_subscription(spark: SparkSession, tables_dir: str) -> Da
     return _final(spark, started, ["sub_id", "rank", "token", "frequency"], "sub_id bigint, " + RANKING_SCHEMA)
 
 
+def stream_recent_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten hashtags and mentions of each hour by posting time, late posts included."""
+    st = _settings(spark, "stream-recent-trends")
+    sink = TopicSink("files", path=st.path("published"))
+    started = start_recent_trends(_status_stream(spark, tables_dir), st, [window_publisher(sink)])
+    return _final(spark, started, ["window_start", "kind", "rank", "token", "frequency"],
+                  "window_start timestamp, kind string, " + RANKING_SCHEMA)
+
+
 def stream_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A ranking stream that skips vanished source files and failed publishes.
 
@@ -407,5 +443,17 @@ def stream_dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_rows(latest)
 
 
+# Cross-check SQL (DuckDB).
+RECENT_TRENDS_SQL = "WITH " + STATUSES + """,
+posted AS (
+  SELECT text, epoch(try_strptime(json_extract_string(s, '$.created_at')[5:], '%b %d %H:%M:%S %z %Y'))::BIGINT AS secs
+  FROM statuses WHERE json_type(s, '$.created_at') = 'VARCHAR'),
+tokens AS (SELECT secs, unnest(string_split(text, ' ')) AS token FROM posted WHERE secs IS NOT NULL),
+windows AS (SELECT secs - secs % 600 - 600 * unnest(range(6)) AS start, token FROM tokens
+            WHERE token[1] IN ('#', '@') AND length(token) >= 3),
+totals AS (SELECT to_timestamp(start) AS window_start, if(token[1] = '#', 'hashtag', 'mention') AS kind, token,
+             count(*) AS frequency FROM windows GROUP BY ALL)""" + ranked("totals", partition="window_start, kind")
+
+
 # The status echo runs in Python workers; ship this module's code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,12 +26,14 @@ class RunningTopK:
     """``foreachBatch`` handler: merge changed totals into the stored top k."""
 
     def __init__(self, state: BatchState, group: list[str], k: int = TOP_K,
-                 publishers: list[Publisher] | None = None, mode: str = "update"):
+                 publishers: list[Publisher] | None = None, mode: str = "update",
+                 only_changed: bool = False):
         self.state = state
         self.group = group
         self.k = k
         self.publishers = publishers or []
         self.mode = mode
+        self.only_changed = only_changed
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -49,15 +51,21 @@ class RunningTopK:
         current = self.state.write(ranked, batch_id)
         if idle:
             return
+        if self.only_changed:
+            current = current.join(changed.select(*self.group).distinct(), self.group, "left_semi")
         for publish in self.publishers:
             publish(current, batch_id)
 
 
 def start_running_top_k(tokens: DataFrame, group: list[str], settings: StreamSettings, name: str,
                         publishers: list[Publisher] | None = None, k: int = TOP_K,
-                        mode: str = "update"):
-    """Start the streaming count and top-k maintenance; returns (query, state)."""
+                        mode: str = "update", few_groups: bool = True, only_changed: bool = False):
+    """Start the streaming count and top-k maintenance; returns (query, state).
+
+    With ``few_groups`` each ranking is stored as one file.  With
+    ``only_changed`` only the groups that a trigger touched are published.
+    """
     counts = tokens.groupBy(*group, "token").count()
-    state = BatchState(settings.path(f"{name}-top-k"), bounded=True)
-    handler = RunningTopK(state, group, k, publishers, mode)
+    state = BatchState(settings.path(f"{name}-top-k"), bounded=few_groups)
+    handler = RunningTopK(state, group, k, publishers, mode, only_changed)
     return start_foreach_batch(counts, settings, name, mode, handler), state
