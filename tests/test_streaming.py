@@ -15,7 +15,7 @@ from trendstream.operators.tokens import token_totals
 from trendstream.plans import ingest, trends
 from trendstream.plans.trends import top_level_tokens
 from trendstream.session import fresh_checkpoint_path
-from trendstream.sources.tables import read_stream_table
+from trendstream.sources.tables import read_stream_table, read_stream_table_in
 from trendstream.sources.topics import TopicSink, kafka_source_options, read_published
 from trendstream.streaming import jobs
 from trendstream.streaming.rankings import start_running_top_k
@@ -246,3 +246,17 @@ def test_a_table_of_several_files_is_read_whole(spark, chunks, tmp_path, capsys)
     reports = capsys.readouterr().out
     for topic, accepted in routed.groupBy("topic").count().collect():
         assert reports.count(f"{topic}: ") == accepted // 100
+
+
+def test_a_backlog_runs_in_several_bounded_batches(spark, chunks):
+    tables = tempfile.mkdtemp(prefix="stream-src-")
+    folder = os.path.join(tables, "status_wire.parquet")
+    os.mkdir(folder)
+    for i, chunk in enumerate(chunks):
+        _write(folder, chunk, i)
+    source = read_stream_table_in(spark, tables, "status_wire", max_bytes_per_trigger=1000)
+    settings = StreamSettings(fresh_checkpoint_path(spark, "test-backlog"))
+    query, state = start_running_top_k(top_level_tokens(source, ("#",)), [], settings, "hashtags")
+    run_until_caught_up(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == len(chunks)
+    assert _ranking(state.latest(spark)) == _batch_ranking(spark, spark.read.parquet(folder))

@@ -26,6 +26,9 @@ PARTITION_LOG_SCHEMA = ("delivery_id BIGINT, topic STRING, partition_id BIGINT,
 SCHEMAS = {STATUS_WIRE: STATUS_WIRE_SCHEMA, TEXT_RELAY: TEXT_RELAY_SCHEMA,
            RESULT_WIRE: RESULT_WIRE_SCHEMA, PARTITION_LOG: PARTITION_LOG_SCHEMA}
 
+# Most input that one micro-batch takes when a stream catches up on a table.
+MAX_BATCH_BYTES = 64 << 30
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -60,22 +63,26 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                      ignore_missing: bool = False) -> DataFrame:
+                      ignore_missing: bool = False, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A log table as a file stream: every new Parquet file in ``folder`` is new records.
 
     Files are taken in order of modification time.  A file that goes while
     its batch is being read (expired, moved away) stops the job, or is
     skipped with ``ignore_missing``.  Spark itself passes over files that
-    are gone before their batch starts.
+    are gone before their batch starts.  A micro-batch takes at most
+    ``max_files_per_trigger`` files or ``max_bytes_per_trigger`` bytes, but
+    at least one file.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("ignoreMissingFiles", str(ignore_missing).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
 def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str, spread: bool = True,
-                         ignore_missing: bool = False) -> DataFrame:
+                         ignore_missing: bool = False, max_bytes_per_trigger: int = MAX_BATCH_BYTES) -> DataFrame:
     """A table of a tables folder, read as a stream; it may be one file or a folder of them.
 
     A single table file arrives as one split, so with ``spread`` each
@@ -85,7 +92,8 @@ def read_stream_table_in(spark: SparkSession, tables_dir: str, name: str, spread
     """
     # A streaming source takes a folder or a pattern, and a single file only by a pattern.
     path = f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
-    stream = read_stream_table(spark, path, name, ignore_missing=ignore_missing)
+    stream = read_stream_table(spark, path, name, ignore_missing=ignore_missing,
+                               max_bytes_per_trigger=max_bytes_per_trigger)
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism, stream.columns[0])
     return stream
