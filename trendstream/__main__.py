@@ -1,4 +1,4 @@
-"""Command line: run one job over a tables folder.
+"""Command line: run one job over a tables folder, or the live trend service.
 
     python -m trendstream list
     python -m trendstream run trending_hashtags /data/feed
@@ -7,6 +7,12 @@
 With ``--out`` the result is written as Parquet to a folder that must not
 exist yet (``--partition-by`` names columns to partition by), otherwise it
 is shown.
+
+    python -m trendstream live --source /data/status_wire --out /data/live --keywords vaccine "covid 19"
+    python -m trendstream live --kafka broker:9092 --topics statuses --out /data/live --subscriptions /data/subs.parquet
+
+``live`` relays the selected statuses and publishes their rankings until it
+is stopped; started again with the same ``--out``, it resumes.
 """
 
 from __future__ import annotations
@@ -14,16 +20,25 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendstream.operators.subscriptions import Subscription, subscriptions_frame
 from trendstream.session import build_session
+from trendstream.sources.tables import STATUS_WIRE, read_stream_table
+from trendstream.sources.topics import TopicSink, read_kafka_log
+from trendstream.streaming.keyword_trends import start_keyword_trends
+from trendstream.streaming.runner import AVAILABLE_NOW, StreamSettings, every, run_until_caught_up
 
 
 def _jobs():
     from trendstream.plans import (approx, discovery, ingest, log_health, relay, replay, reposts, results, status_table,
                                    subscriptions, trends)
+    from trendstream.streaming import archive, keyword_trends, snapshot_replay
     from trendstream.streaming import jobs as streams
     out = {}
     for module in (trends, discovery, reposts, ingest, status_table, relay, results, subscriptions, replay, approx,
-                   log_health, streams):
+                   log_health, streams, archive, keyword_trends, snapshot_replay):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
@@ -33,6 +48,30 @@ def _jobs():
     return out
 
 
+def _subscriptions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The stored subscriptions; keywords and languages given at the start replace theirs."""
+    if args.keywords:
+        return subscriptions_frame(spark, [Subscription(1, "command line", tuple(args.keywords), tuple(args.languages))])
+    subs = spark.read.parquet(args.subscriptions)
+    return subs.withColumn("languages", F.array(*map(F.lit, args.languages))) if args.languages else subs
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = StreamSettings(args.out, dict(AVAILABLE_NOW) if args.catch_up else every(args.seconds))
+    names = dict(pair.split("=", 1) for pair in args.rename)
+    if args.kafka:
+        source = read_kafka_log(spark, args.kafka, args.topics)
+        relay = results = TopicSink("kafka", servers=args.kafka, names=names)
+    else:
+        source = read_stream_table(spark, args.source, STATUS_WIRE)
+        relay, results = (TopicSink("files", path=settings.path(p), names=names) for p in ("relay", "results"))
+    queries = start_keyword_trends(source, _subscriptions(spark, args), settings, relay, results)
+    if not args.catch_up:
+        spark.streams.awaitAnyTermination()
+    for query in queries:
+        run_until_caught_up(query)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="trendstream")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,7 +82,25 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--partition-by", nargs="*", default=[])
     run.add_argument("--master")
+    live = sub.add_parser("live")
+    feed = live.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--source", help="folder that new files of intake records arrive in")
+    feed.add_argument("--kafka", help="brokers to read intake topics from and publish to")
+    live.add_argument("--topics", nargs="+", default=["statuses"], help="intake topics")
+    live.add_argument("--out", required=True, help="shared folder for checkpoints and published files")
+    chosen = live.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--subscriptions", help="Parquet table of subscriptions")
+    chosen.add_argument("--keywords", nargs="+", help="words or phrases to select, instead of stored subscriptions")
+    live.add_argument("--languages", nargs="+", default=[])
+    live.add_argument("--rename", nargs="+", default=[], metavar="TOPIC=NAME",
+                      help="other names for the topics hashtag, mention and ranked_tags")
+    live.add_argument("--seconds", type=int, default=10, help="time between rankings")
+    live.add_argument("--catch-up", action="store_true", help="stop once everything that has arrived is ranked")
+    live.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.command == "live":
+        _live(build_session(args.master), args)
+        return 0
     jobs = _jobs()
     if args.command == "list":
         for name in sorted(jobs):

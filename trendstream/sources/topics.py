@@ -15,29 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.sources import versioned
+from trendstream.sources.tables import SCHEMAS, STATUS_WIRE
 
 LOG = logging.getLogger("trendstream.topics")
 
 
 def read_kafka_log(spark: SparkSession, servers: str, topics: list[str],
                    starting_offsets: str = "earliest", fail_on_data_loss: bool = True,
-                   extra_options: dict[str, str] | None = None) -> DataFrame:
-    """A Kafka subscription as a stream in the shape of the log tables.
+                   extra_options: dict[str, str] | None = None, table: str = STATUS_WIRE) -> DataFrame:
+    """A Kafka subscription as a stream in the shape of the log table ``table``.
 
     Kafka offsets count per partition, so ``wire_offset`` combines both:
     the partition number in the high bits and the offset in the low
     ``OFFSET_BITS`` bits.  It is unique across partitions and keeps each
-    partition's order.  ``failOnDataLoss`` is off by default: records that
-    expired before they were read are skipped instead of stopping the job.
+    partition's order.  Records that expired before they were read stop the
+    job, or are skipped without ``fail_on_data_loss``.
     """
     reader = (spark.readStream.format("kafka")
               .options(**kafka_source_options(servers, topics, starting_offsets, fail_on_data_loss))
               .options(**(extra_options or {})))
-    raw = reader.load()
-    return raw.select(record_id(F.col("partition"), F.col("offset")).alias("wire_offset"),
-                      F.col("partition").alias("partition_id"),
-                      F.col("timestamp").alias("arrived_at"), "topic",
-                      F.col("key").alias("msg_key"), "value")
+    return as_log_table(reader.load(), table)
+
+
+def as_log_table(records: DataFrame, table: str = STATUS_WIRE) -> DataFrame:
+    """Records in Kafka's shape as one of the log tables.
+
+    ``records`` has ``topic``, ``partition``, ``offset``, ``timestamp``,
+    ``key`` and ``value``, as Spark's Kafka source gives them.
+    """
+    renamed = {"partition_id": F.col("partition"), "msg_key": F.col("key"),
+               "arrived_at": F.col("timestamp"), "published_at": F.col("timestamp")}
+    offset = record_id(F.col("partition"), F.col("offset"))
+    columns = [c.split()[0] for c in SCHEMAS[table].split(", ")]
+    return records.select(offset.alias(columns[0]), *[renamed.get(c, F.col(c)).alias(c) for c in columns[1:]])
 
 
 # Bits of a record id that hold the per-partition offset.
@@ -65,7 +75,8 @@ class TopicSink:
     batch writes a newer version that replaces the earlier one for readers,
     so a replay never duplicates) or ``log``.  ``on_error`` is
     ``raise`` or ``skip``: with ``skip`` a failed publish is logged and the
-    job carries on.
+    job carries on.  ``names`` renames topics: jobs publish to ``hashtag`` or
+    ``ranked_tags``, which a deployment may call otherwise.
     """
 
     kind: str = "files"
@@ -73,8 +84,11 @@ class TopicSink:
     servers: str | None = None
     on_error: str = "raise"
     options: dict[str, str] = field(default_factory=dict)
+    names: dict[str, str] = field(default_factory=dict)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
+        if self.names:
+            records = records.replace(self.names, subset=["topic"])
         try:
             self._publish(records, batch_id)
         except Exception:

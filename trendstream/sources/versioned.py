@@ -69,11 +69,12 @@ def read_latest(spark: SparkSession, folder: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def read_paths(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+def read_paths(spark: SparkSession, base: str, paths: list[str], schema: str | None = None) -> DataFrame:
     """Read several versions below ``base`` in one scan.
 
     Key folders (``name=value``) between ``base`` and each version become
     columns; the version column itself is dropped.
     """
-    df = spark.read.option("basePath", base).parquet(*paths)
+    reader = spark.read.option("basePath", base)
+    df = (reader.schema(schema) if schema else reader).parquet(*paths)
     return df.drop(VERSION_PREFIX.rstrip("="))

@@ -90,12 +90,14 @@ class BatchState:
 
     BATCH_PREFIX = "batch_id="
 
-    def __init__(self, path: str, bounded: bool = False):
+    def __init__(self, path: str, bounded: bool = False, partition_by: list[str] | None = None):
         """``bounded`` marks results whose size does not grow with the data
         (a top k per group, a count per topic); they are written as one file
-        per batch instead of one per partition."""
+        per batch instead of one per partition.  ``partition_by`` names columns
+        that become folders within a batch."""
         self.path = path.rstrip("/")
         self.bounded = bounded
+        self.partition_by = partition_by
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{self.BATCH_PREFIX}{batch_id}"
@@ -107,8 +109,9 @@ class BatchState:
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's result as a new version and read it back."""
-        path = versioned.write_version(df.coalesce(1) if self.bounded else df, self.batch_path(batch_id))
-        return df.sparkSession.read.parquet(path)
+        path = versioned.write_version(df.coalesce(1) if self.bounded else df, self.batch_path(batch_id),
+                                       self.partition_by)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
         names = versioned.list_dirs(spark, self.path, self.BATCH_PREFIX)
@@ -122,10 +125,15 @@ class BatchState:
                 return df
         return None
 
-    def read_all(self, spark: SparkSession) -> DataFrame | None:
-        """Every batch's newest result, with its ``batch_id``, as one scan."""
-        paths = [versioned.latest_version(spark, self.batch_path(b)) for b in self.batch_ids(spark)]
+    def read_all(self, spark: SparkSession, before: int | None = None, schema: str | None = None) -> DataFrame | None:
+        """Every batch's newest result, with its ``batch_id``, as one scan.
+
+        ``before`` leaves out that batch and later ones.  With ``schema``
+        (needed where a batch may hold no row in any file) nothing is inferred.
+        """
+        paths = [versioned.latest_version(spark, self.batch_path(b)) for b in self.batch_ids(spark)
+                 if before is None or b < before]
         paths = [p for p in paths if p is not None]
         if not paths:
             return None
-        return versioned.read_paths(spark, self.path, paths)
+        return versioned.read_paths(spark, self.path, paths, schema and f"{schema}, batch_id BIGINT")
