@@ -6,7 +6,8 @@
 
 With ``--out`` the result is written as Parquet to a folder that must not
 exist yet (``--partition-by`` names columns to partition by), otherwise it
-is shown.
+is shown.  ``--publish`` (a folder) or ``--publish-kafka`` (brokers) sends it
+to its topic, and ``--rejects`` stores the records that the job cannot use.
 
     python -m trendstream live --source /data/status_wire --out /data/live --keywords vaccine "covid 19"
     python -m trendstream live --kafka broker:9092 --topics statuses --out /data/live --subscriptions /data/subs.parquet
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.operators.subscriptions import Subscription, subscriptions_frame
+from trendstream.plans.publishing import publish, store_rejects
 from trendstream.session import build_session
 from trendstream.sources.tables import STATUS_WIRE, read_stream_table
 from trendstream.sources.topics import TopicSink, read_kafka_log
@@ -81,6 +83,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out")
     run.add_argument("--partition-by", nargs="*", default=[])
+    run.add_argument("--publish")
+    run.add_argument("--publish-kafka")
+    run.add_argument("--rejects")
     run.add_argument("--master")
     live = sub.add_parser("live")
     feed = live.add_mutually_exclusive_group(required=True)
@@ -109,7 +114,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(args.master)
     df = jobs[args.job](spark, args.tables_dir)
-    if args.out:
+    if args.rejects:
+        store_rejects(spark, args.job, args.tables_dir, args.rejects)
+    if args.publish_kafka:
+        publish(args.job, df, TopicSink("kafka", servers=args.publish_kafka))
+    elif args.publish:
+        publish(args.job, df, TopicSink("files", path=args.publish))
+    elif args.out:
         writer = df.write.mode("errorifexists")
         if args.partition_by:
             writer = writer.partitionBy(*args.partition_by)

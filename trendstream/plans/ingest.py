@@ -25,6 +25,9 @@ from trendstream.sources.tables import STATUS_WIRE, read_table
 TYPED_FIELDS = ["status_id", "lang", "text", "screen_name", "lon", "lat",
                 "full_text", "rt_text", "rt_full_text"]
 
+# Records that parse but lack an author or a resolvable full text.
+NO_AUTHOR_OR_TEXT = "no_author_or_text"
+
 
 def _wire(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STATUS_WIRE)
@@ -82,6 +85,17 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
                            lossy_utf8(F.col("value")).alias("raw"))
 
 
+def without_full_text(decoded: DataFrame) -> DataFrame:
+    """Records of ``decode_intake`` that lack an author or a full text, with the reason."""
+    return decoded.where(F.col("full_text").isNull()).select(
+        "wire_offset", "arrived_at", F.coalesce(F.col("reason"), F.lit(NO_AUTHOR_OR_TEXT)).alias("reason"))
+
+
+def quarantine_uncleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records without a cleaned full text, with the reason."""
+    return without_full_text(decode_intake(_wire(spark, tables_dir), full_text=True))
+
+
 def malformed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of unusable records by reason, and their share of the day.
 

@@ -23,6 +23,8 @@ from trendstream.functions.text import HASHTAG, MENTION, clean_to_ascii_line
 from trendstream.operators import subscriptions as S
 from trendstream.operators.tokens import explode_tokens, token_array
 from trendstream.plans import ingest, relay, results
+from trendstream.plans.publishing import pair_messages, snapshot_messages
+from trendstream.plans.results import RANKED_TAGS
 from trendstream.plans.sql_common import STATUSES, ranked
 from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH, cleaned_full_text, top_level_tokens
 from trendstream.session import fresh_checkpoint_path
@@ -40,8 +42,6 @@ LOG = logging.getLogger("trendstream.streaming")
 # StreamSettings(checkpoint, FIRST_DESIGN_TRIGGER) and so on.
 FIRST_DESIGN_TRIGGER = every(10)
 SECOND_DESIGN_TRIGGER = every(60)
-RANKED_TAGS = "ranked_tags"
-RANKED_PAIRS = "ranked_pairs"
 RANKING_SCHEMA = "rank bigint, token string, frequency bigint"
 
 
@@ -54,17 +54,14 @@ def snapshot_publisher(sink: TopicSink, group: list[str]):
     partition.
     """
     def publish(ranked: DataFrame, batch_id: int) -> None:
-        packed = results.pack_rankings(ranked, group).coalesce(1)
-        sink.publish(packed.select(F.lit(RANKED_TAGS).alias("topic"), F.col("snapshot").alias("value")),
-                     batch_id)
+        sink.publish(snapshot_messages(ranked, group).coalesce(1), batch_id)
     return publish
 
 
 def pairs_publisher(sink: TopicSink):
     """Publish each ranked row: the token as key and the count as decimal text."""
     def publish(ranked: DataFrame, batch_id: int) -> None:
-        sink.publish(ranked.coalesce(1).select(F.lit(RANKED_PAIRS).alias("topic"), F.col("token").alias("key"),
-                                   F.col("frequency").cast("string").alias("value")), batch_id)
+        sink.publish(pair_messages(ranked.coalesce(1)), batch_id)
     return publish
 
 
@@ -293,7 +290,7 @@ def start_ingest_route(source: DataFrame, settings: StreamSettings, relay_sink:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = ingest.decode_intake(batch).persist()
+        decoded = ingest.decode_intake(batch).drop("value").persist()
         try:
             quarantine.write(decoded.where(F.col("reason").isNotNull())
                              .select("wire_offset", "arrived_at", "reason"), batch_id)
@@ -303,7 +300,7 @@ def start_ingest_route(source: DataFrame, settings: StreamSettings, relay_sink:
         relay_sink.publish(ingest.relay_object_messages(routed), batch_id)
         counts.add(spark, routed.groupBy("topic").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    return start_foreach_batch(source, settings, name, "append", handle), routed_state
+    return start_foreach_batch(source, settings, name, "append", handle, keep=False), routed_state
 
 
 def stream_ingest_route(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,10 +321,6 @@ def _echo_statuses(rows) -> None:
         log.info("%s: %s", row["author"], row["text"])
 
 
-# Records that parse but lack an author or a resolvable full text.
-NO_AUTHOR_OR_TEXT = "no_author_or_text"
-
-
 def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sink: TopicSink,
                        name: str = "ingest-clean"):
     """Raw records to cleaned full-text messages, with quarantine."""
@@ -335,12 +328,10 @@ def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sin
     quarantine = BatchState(settings.path("quarantine"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode_intake(batch, full_text=True).persist()
+        decoded = ingest.decode_intake(batch, full_text=True).drop("value", "text").persist()
         try:
             kept = decoded.where(F.col("full_text").isNotNull())
-            quarantine.write(decoded.where(F.col("full_text").isNull()).select(
-                "wire_offset", "arrived_at",
-                F.coalesce(F.col("reason"), F.lit(NO_AUTHOR_OR_TEXT)).alias("reason")), batch_id)
+            quarantine.write(ingest.without_full_text(decoded), batch_id)
             kept = kept_state.write(kept.select("wire_offset", "author",
                                                 clean_to_ascii_line(F.col("full_text")).alias("text")), batch_id)
         finally:
@@ -348,7 +339,7 @@ def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sin
         fulltext_sink.publish(ingest.fulltext_messages(kept), batch_id)
         kept.foreachPartition(_echo_statuses)
 
-    return start_foreach_batch(source, settings, name, "append", handle), kept_state
+    return start_foreach_batch(source, settings, name, "append", handle, keep=False), kept_state
 
 
 def stream_ingest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from trendstream.functions.text import HASHTAG, MENTION, kind_of_token
 from trendstream.operators.subscriptions import subscription_pairs
 from trendstream.operators.tokens import token_array
 from trendstream.plans.ingest import relay_object_messages, route
-from trendstream.plans.results import unpack_entries, valid_snapshots
+from trendstream.plans.results import RANKED_TAGS, unpack_entries, valid_snapshots
 from trendstream.plans.sql_common import ranked
 from trendstream.plans.subscriptions import MATCHED_PAIRS
 from trendstream.plans.trends import TOP_LEVEL_MIN_LENGTH
@@ -22,7 +22,7 @@ from trendstream.session import fresh_checkpoint_path
 from trendstream.sources import intake
 from trendstream.sources.tables import STATUS_WIRE, SUBSCRIPTIONS, read_stream_table_in, read_table
 from trendstream.sources.topics import TopicSink
-from trendstream.streaming.jobs import RANKED_TAGS, snapshot_publisher
+from trendstream.streaming.jobs import snapshot_publisher
 from trendstream.streaming.rankings import start_running_top_k
 from trendstream.streaming.runner import BatchState, StreamSettings, run_until_caught_up, start_foreach_batch
 

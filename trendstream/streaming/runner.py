@@ -53,11 +53,12 @@ def persisted(handler):
 
 
 def start_foreach_batch(stream: DataFrame, settings: StreamSettings, name: str,
-                        output_mode: str, handler) -> StreamingQuery:
+                        output_mode: str, handler, keep: bool = True) -> StreamingQuery:
+    """Start ``handler`` on every micro-batch; without ``keep`` it reads its batch only once."""
     return (stream.writeStream.queryName(name)
             .outputMode(output_mode)
             .option("checkpointLocation", settings.path(f"{name}-offsets"))
-            .foreachBatch(persisted(handler)).trigger(**settings.trigger).start())
+            .foreachBatch(persisted(handler) if keep else handler).trigger(**settings.trigger).start())
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

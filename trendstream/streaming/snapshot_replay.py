@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.json import ordered_entries
 from trendstream.operators.replay import running_top_k
-from trendstream.plans.replay import FIRST_DESIGN_BATCH_SECONDS, SECONDS_PER_DAY, batch_counts, batch_start
+from trendstream.plans.replay import FIRST_DESIGN_BATCH_SECONDS, SEGMENT_SECONDS, batch_counts, batch_start
 from trendstream.plans.results import pack_rankings, unpack_entries
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources.tables import STATUS_WIRE, read_stream_table_in
@@ -37,13 +37,13 @@ def start_snapshot_replay(source: DataFrame, settings: StreamSettings, name: str
         batch = F.greatest(F.col("batch"), F.lit(first - 1)).alias("batch")
         counts = (counted.read_all(records.sparkSession, before=batch_id + 1, schema=COUNTS_SCHEMA)
                   .groupBy(batch, "kind", "token").agg(F.sum("n").alias("n")))
-        ranked = running_top_k(counts, ["kind"], segment_batches=SECONDS_PER_DAY // FIRST_DESIGN_BATCH_SECONDS)
+        ranked = running_top_k(counts, ["kind"], segment_batches=SEGMENT_SECONDS // FIRST_DESIGN_BATCH_SECONDS)
         ranked = ranked.where(F.col("batch") >= first).select(
             batch_start(F.col("batch"), FIRST_DESIGN_BATCH_SECONDS).alias("batch_start"), "kind", "rank", "token",
             F.col("total").alias("frequency"))
         snapshots.write(pack_rankings(ranked, ["batch_start", "kind"]), batch_id)
 
-    return start_foreach_batch(source, settings, name, "append", handle), snapshots
+    return start_foreach_batch(source, settings, name, "append", handle, keep=False), snapshots
 
 
 def read_snapshots(spark: SparkSession, snapshots: BatchState) -> DataFrame:
