@@ -1,4 +1,4 @@
-"""Boilerplate lines against a plain count of sites and neighbours."""
+"""Boilerplate lines against a plain count of sites and texts."""
 
 import collections
 import random
@@ -7,15 +7,12 @@ from trendstream.llm.boilerplate import remove_boilerplate, without_boilerplate
 
 
 def plain(rows, min_sites):
-    sites, around, times = collections.defaultdict(set), collections.defaultdict(set), collections.Counter()
+    sites, texts = collections.defaultdict(set), collections.defaultdict(set)
     for _, text, site in rows:
-        lines = [x.strip(" \t\r") for x in (text or "").split("\n")]
-        for i, line in enumerate(lines):
-            if line:
-                times[line] += 1
-                sites[line] |= {site} - {None}
-                around[line].add((lines[i - 1] if i else None, lines[i + 1] if i + 1 < len(lines) else None))
-    gone = {x for x in times if len(sites[x]) >= min_sites and len(around[x]) * 2 > times[x]}
+        for line in {x.strip(" \t\r") for x in (text or "").split("\n")} - {""}:
+            sites[line] |= {site} - {None}
+            texts[line].add(text)
+    gone = {x for x in texts if min(len(sites[x]), len(texts[x])) >= min_sites}
     return [text if text is None else "\n".join(x for x in text.split("\n") if x.strip(" \t\r") not in gone) for _, text, _ in rows]
 
 
@@ -39,10 +36,18 @@ def test_equals_a_plain_count(spark):
         assert got == sorted(((r[0], t) for r, t in zip(rows, plain(rows, sites))), key=repr)
 
 
+def test_blocks_go_whole_and_from_copies_too(spark):
+    menu, footer = "Home\nNews\nContact", "All rights reserved.\nTerms"
+    rows = [(i, f"{menu}\nown {i}\n{footer}", f"site {i % 12}") for i in range(60)]
+    rows += [(100 + i, f"{menu}\ncopied one\ncopied two\n{footer}", f"site {i % 30}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.row.doc_id: (r.clean_text, r.lines_removed) for r in remove_boilerplate(docs).collect()}
+    assert got == {i: (f"own {i}" if i < 100 else "copied one\ncopied two", 5) for i, _, _ in rows}
+
+
 def test_documents_keep_their_columns(spark):
     rows = [(i, f"same line\nown {i}", f"s{i}", 20) for i in range(12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
-    # Every line stands between a page's start and a line of its own.
     clean = without_boilerplate(docs)
     assert clean.schema == docs.schema
     assert {(r.text, r.n_chars) for r in clean.collect()} == {(f"own {i}", len(f"own {i}")) for i in range(12)}

@@ -1,13 +1,13 @@
-"""Removes boilerplate: lines that many sites carry on otherwise different pages.
+"""Removes boilerplate: lines that many sites carry on different pages.
 
-Menus, licence notes and share buttons stand between other text on every
-page, while the lines of a copied document keep their neighbours.  So a line
-is boilerplate if it appears on at least ``min_sites`` different sites and
-more than half of its occurrences have different neighbouring lines.
+A line is boilerplate if it appears on at least ``min_sites`` different sites
+and in at least as many different texts.  Menus, licence notes and share
+buttons do, as single lines and as blocks; the lines of one copied document
+don't, however many sites carry it.
 
-Every line hash gets HyperLogLog sketches of its sites and of its neighbours;
+Every line hash gets HyperLogLog sketches of its sites and of its texts;
 partial sketches merge in the aggregation, so a line that is everywhere
-costs no more than others.  Where an estimate is near its threshold, the
+costs no more than others.  Where an estimate is near the threshold, the
 line's values are counted exactly.
 """
 
@@ -20,7 +20,7 @@ from trendstream.llm.words import read
 from trendstream.session import cut_lineage
 
 MIN_SITES = 10
-#: Standard error of the sketches; values within three of them count as near.
+#: Standard error of the sketches; values within five of them count as near.
 ERROR = 0.1
 
 
@@ -30,18 +30,17 @@ def line_hash(line: str) -> str:
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``(line)``: the boilerplate among ``lines(line, site, around)``."""
+    """``(line)``: the boilerplate among ``lines(key, site, line)``, where ``key`` stands for the text."""
     sketched = lines.groupBy("line").agg(
         F.count("*").alias("times"), F.approx_count_distinct("site", ERROR).alias("sites"),
-        F.approx_count_distinct("around", ERROR).alias("arounds"))
-    low, high = 1 - 3 * ERROR, 1 + 3 * ERROR
-    likely = sketched.where((F.col("times") >= min_sites) & (F.col("sites") >= low * min_sites) & (F.col("arounds") > low * F.col("times") / 2))
-    clear = (F.col("sites") >= high * min_sites) & (F.col("arounds") > high * F.col("times") / 2)
-    likely = cut_lineage(likely.select("line", clear.alias("clear")))
+        F.approx_count_distinct("key", ERROR).alias("texts"))
+    fewer = F.least("sites", "texts")
+    likely = sketched.where((F.col("times") >= min_sites) & (fewer >= (1 - 5 * ERROR) * min_sites))
+    likely = cut_lineage(likely.select("line", (fewer >= (1 + 5 * ERROR) * min_sites).alias("clear")))
     near = likely.where("not clear").select("line")
     counted = (lines.join(near, "line").groupBy("line")
-               .agg(F.count("*").alias("times"), F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("arounds"))
-               .where((F.col("sites") >= min_sites) & (F.col("arounds") > F.col("times") / 2)))
+               .agg(F.countDistinct("site").alias("sites"), F.countDistinct("key").alias("texts"))
+               .where(fewer >= min_sites))
     return likely.where("clear").select("line").union(counted.select("line"))
 
 
@@ -54,10 +53,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text_col: st
     # Which lines go from a text follows from the text alone, so copies share a key.
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"), F.col(site_col).cast("string").alias("site"))
     keyed = rows.withColumn("key", F.xxhash64("text"))
-    hashes = keyed.select("key", "site", F.expr(f"transform(split(text, '\\n'), l -> {line_hash('l')})").alias("hashes"))
-    lines = cut_lineage(hashes.select("key", "site", "hashes", F.posexplode("hashes").alias("at", "line"))
-                        .where(f"line != {line_hash(repr(''))}")
-                        .select("key", "site", "line", F.expr("xxhash64(get(hashes, at - 1), get(hashes, at + 1))").alias("around")))
+    hashes = F.expr(f"transform(split(text, '\\n'), l -> {line_hash('l')})")
+    lines = cut_lineage(keyed.select("key", "site", F.explode(hashes).alias("line")).where(f"line != {line_hash(repr(''))}"))
     gone = (lines.select("key", "line").join(boilerplate_lines(lines, min_sites), "line")
             .groupBy("key").agg(F.collect_set("line").alias("gone")))
     kept = F.expr(f"filter(split(text, '\\n'), l -> not array_contains(gone, {line_hash('l')}))")
