@@ -43,3 +43,10 @@ def test_repeated_rows_and_empty_table(spark):
     assert sorted(map(tuple, remove_repeated_passages(docs).collect()), key=str) == [
         (1, 40, 40, ""), (1, 40, 40, ""), (None, 2, 0, "a b")]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_different_windows_around_one_phrase_stay(spark):
+    # The hashes of these two windows have the same lower 32 bits.
+    shared = " ".join(f"w{i}" for i in range(34))
+    docs = spark.createDataFrame([(i, f"u{i} {shared}") for i in (33382, 35968)], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0, 0]

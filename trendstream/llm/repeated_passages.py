@@ -42,7 +42,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def picked_phrases(docs: DataFrame, window: int) -> DataFrame:
-    """One row per phrase picked: text key, phrase, its first window, and 32-bit hashes of its windows."""
+    """One row per phrase picked: text key, phrase, its first window, and the hashes of its windows."""
     def run(batches):
         for batch in batches:
             keys, phrases, first, hashes, sizes = [], [], [], [], []
@@ -58,7 +58,7 @@ def picked_phrases(docs: DataFrame, window: int) -> DataFrame:
                 keys.append(np.full(len(at), key))
                 phrases.append(least[at])
                 first.append(at)
-                hashes.append(by_window.astype(np.uint32))
+                hashes.append(by_window)
                 sizes.append(np.diff(np.append(at, len(least))))
             if keys:
                 rows = pa.array(np.concatenate(keys))
@@ -66,10 +66,10 @@ def picked_phrases(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(rows), batch.column("check").take(rows),
                      pa.array(np.concatenate(phrases).view(np.int64)), pa.array(np.concatenate(first).astype(np.int32)),
-                     pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int32))],
+                     pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))],
                     ["key", "check", "phrase", "first", "windows"])
 
-    return docs.mapInArrow(run, "key long, check int, phrase long, first int, windows array<int>")
+    return docs.mapInArrow(run, "key long, check int, phrase long, first int, windows array<long>")
 
 
 def recurring_windows(docs: DataFrame, window: int) -> DataFrame:
