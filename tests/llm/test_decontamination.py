@@ -2,6 +2,7 @@
 
 import random
 
+import trendstream.llm.decontamination as decontamination
 from trendstream.llm.decontamination import aligned, leaked_items, without_leaks
 
 
@@ -50,3 +51,12 @@ def test_copies_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(100), None, 5000, 5001}
     assert without_leaks(docs, tests.limit(0)).count() == len(rows)
     assert without_leaks(docs.limit(0), tests).count() == 0
+
+
+def test_a_widely_copied_version_is_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_CHARS", 100)  # several passes
+    item = [f"w{i}" for i in range(38)]
+    version = [f"x{i}" if i in (7, 13, 19, 25) else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(i, " ".join(version if i else item)) for i in range(1001)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item)), (2, "a b c d e f g")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, tests).collect()} == {(i, 1) for i in range(1001)}

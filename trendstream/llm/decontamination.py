@@ -1,35 +1,38 @@
 """Finds benchmark items that have leaked into training documents.
 
-Exact, edited and paraphrased copies are found in three steps:
-
-1. *Seeds.*  Runs of ``SEED_WORDS`` words of the items are looked up in every
-   document.  A fixed-size bit table sorts out most words of the corpus in the
-   tasks that read it; what remains meets the items in a join.
-2. *Rare seeds.*  Seeds that the corpus holds far more often than the item's
-   other seeds are common phrases and don't count.  Rarity is relative to the
-   item, so an item that leaked very often keeps its seeds.
-3. *Alignment.*  The passage around the seeds is aligned with the item by
+Exact, edited and paraphrased copies are found in two steps:
+
+1. *Shared pairs.*  Pairs of neighbouring words of the items are looked up in
+   every document, where one more word may stand between them.  A copy of an
+   item of ``n`` words with a similarity of 0.5 or more always has at least
+   ``n / 3 - 1`` of the item's pairs within ``2 * n`` words: each edit costs
+   as much as it takes from the score.  So no copy is passed over, wherever
+   its edits are and however often it or another version occurs.
+2. *Alignment.*  The passage around the pairs is aligned with the item by
    Smith-Waterman.  The score, as a share of what an exact copy would get,
    decides.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.llm.words import read, run_hashes, texts
-from trendstream.session import cut_lineage
+from trendstream.llm.words import BASE, mixed, read, texts
 
-SEED_WORDS = 5
-#: A seed is rare up to this many times the median count of its item's seeds.
-RARE_FACTOR = 10
+#: Shorter items can't be told from chance.
+LEAST_WORDS = 5
 #: Least share of an exact copy's alignment score.
 MIN_SIMILARITY = 0.5
-#: log2 of the bits in the table of seeds (4 MB).
-TABLE_BITS = 25
+#: Characters of items that are looked up at once; more items take more passes over the documents.
+PASS_CHARS = 8_000_000
+#: log2 of the entries in the table that sorts out most pairs of a document.
+TABLE_BITS = 20
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 PUNCTUATION = b".,;:!?\"'()[]{}*"
@@ -40,59 +43,61 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode().lower().encode().translate(None, PUNCTUATION).split()
 
 
-def item_seeds(items: DataFrame) -> DataFrame:
-    """``(item_id, seed)`` for every run of ``SEED_WORDS`` words of ``items(item_id, text)``."""
-    def run(batches):
-        for batch in batches:
-            for row, text in enumerate(texts(batch.column(1))):
-                if len(words := plain_words(text)) >= SEED_WORDS:
-                    seeds = np.unique(run_hashes(words, SEED_WORDS)[0]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.full(len(seeds), row))), pa.array(seeds)], ["item_id", "seed"])
-
-    return items.mapInArrow(run, "item_id long, seed long")
-
-
-def seed_table(seeds: DataFrame) -> np.ndarray:
-    """A table of ``2**TABLE_BITS`` bits with a bit set for every seed; its size doesn't depend on the items."""
-    octets = (seeds.select(F.shiftrightunsigned("seed", 64 - TABLE_BITS).alias("slot"))
-              .groupBy(F.expr("int(slot div 8)").alias("octet"))
-              .agg(F.expr("bit_or(shiftleft(1, int(slot % 8)))").alias("bits"))).toArrow()
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    table[octets.column("octet").to_numpy()] = octets.column("bits").to_numpy()
-    return table
-
-
-def seeded_passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
-    """Passages of ``docs(doc_id, text)`` around possible seeds, with ``reach`` words on either side."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches):
-        bits = shared.value
-        for batch in batches:
-            rows, starts, passages, seeds = [], [], [], []
-            for row, text in enumerate(texts(batch.column(1))):
-                words = plain_words(text)
-                if len(words) < SEED_WORDS:
-                    continue
-                hashes = run_hashes(words, SEED_WORDS)[0]
-                slots = hashes >> np.uint64(64 - TABLE_BITS)
-                hits = np.flatnonzero(bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
-                if not len(hits):
-                    continue
-                for part in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
-                    start = max(0, int(part[0]) - reach)
-                    rows.append(row)
-                    starts.append(start)
-                    passages.append(b" ".join(words[start:int(part[-1]) + SEED_WORDS + reach]))
-                    seeds.append(hashes[part].view(np.int64))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array(starts, pa.int64()),
-                     pa.array(passages, pa.binary()).cast(pa.string()), pa.array(seeds, pa.list_(pa.int64()))],
-                    ["doc_id", "start", "passage", "seeds"])
-
-    return docs.mapInArrow(run, "doc_id long, start long, passage string, seeds array<long>")
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def pair_hashes(hashes: np.ndarray, step: int = 1) -> np.ndarray:
+    """Hashes of all pairs of words that stand ``step`` words apart."""
+    return mixed(hashes[:-step] * np.uint64(BASE) + hashes[step:])
+
+
+class Items:
+    """Items by the pairs of words they hold."""
+
+    def __init__(self, ids: list[int | None], items: list[bytes]):
+        known = [(i, t, h) for i, t in zip(ids, items) if len(h := word_hashes(plain_words(t))) >= LEAST_WORDS]
+        self.ids, self.texts, self.hashes = ([k[n] for k in known] for n in range(3))
+        self.sizes = np.array([len(h) for h in self.hashes], np.int64)
+        self.needed = np.maximum(1, -(-self.sizes // 3) - 1)
+        pairs = np.concatenate([np.zeros(0, np.uint64), *map(pair_hashes, self.hashes)])
+        order = np.argsort(pairs, kind="stable")
+        self.owners = np.repeat(np.arange(len(known)), self.sizes - 1)[order]
+        self.pairs, self.first, self.times = np.unique(pairs[order], return_index=True, return_counts=True)
+        self.table = np.zeros(1 << TABLE_BITS, bool)
+        self.table[self.pairs >> np.uint64(64 - TABLE_BITS)] = True
+
+    def shared_pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and places of all their pairs in a document, in this order."""
+        owners, places = [], []
+        for step in (1, 2):
+            pairs = pair_hashes(hashes, step)
+            at = np.flatnonzero(self.table[pairs >> np.uint64(64 - TABLE_BITS)])
+            found = np.searchsorted(self.pairs, pairs[at])
+            real = self.pairs[np.minimum(found, len(self.pairs) - 1)] == pairs[at] if len(at) else np.zeros(0, bool)
+            at, found = at[real], found[real]
+            times = self.times[found]
+            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            owners.append(self.owners[np.repeat(self.first[found], times) + nth])
+            places.append(np.repeat(at, times))
+        owner, place = np.concatenate(owners), np.concatenate(places)
+        order = np.lexsort((place, owner))
+        return owner[order], place[order]
+
+    def passages(self, hashes: np.ndarray) -> list[tuple[int, int, int]]:
+        """``(item, start, end)`` for every passage of a document that holds enough of an item's pairs."""
+        owner, place = self.shared_pairs(hashes)
+        last = np.arange(len(owner)) + self.needed[owner] - 1
+        inside = np.flatnonzero(last < len(owner))
+        last = last[inside]
+        dense = (owner[last] == owner[inside]) & (place[last] - place[inside] < 2 * self.sizes[owner[inside]])
+        owner, start = owner[inside[dense]], place[inside[dense]]
+        if not len(owner):
+            return []
+        cuts = np.flatnonzero((np.diff(owner) != 0) | (np.diff(start) > 2 * self.sizes[owner[1:]])) + 1
+        first, end = np.append(0, cuts), np.append(cuts, len(owner)) - 1
+        reach = 2 * self.sizes[owner[first]]
+        return list(zip(owner[first].tolist(), np.maximum(start[first] - reach, 0).tolist(), (start[end] + 2 * reach).tolist()))
 
 
 def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -119,40 +124,56 @@ def aligned(item: bytes, passage: bytes) -> tuple[float, int, int]:
     return score / (MATCH * len(a)), end - back, end
 
 
+def leaks_of(docs: DataFrame, items: Items, min_similarity: float) -> DataFrame:
+    """Copies of ``items`` in ``docs(doc_id, text)``."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def run(batches):
+        items = shared.value
+        for batch in batches:
+            rows, found = [], []
+            for row, text in enumerate(texts(batch.column(1))):
+                words = plain_words(text)
+                if len(words) < 3:
+                    continue
+                hashes = word_hashes(words)
+                for item, start, end in items.passages(hashes):
+                    own, passage = items.hashes[item], hashes[start:end]
+                    least = min_similarity * len(own)
+                    if np.isin(own, passage).sum() < least or best_alignment(own, passage)[0] < MATCH * least:
+                        continue
+                    similarity, first, last = aligned(items.texts[item], b" ".join(words[start:end]))
+                    rows.append(row)
+                    found.append((items.ids[item], similarity, start + first, start + last - 1))
+            if rows:
+                item_id, similarity, first, last = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows)), pa.array(item_id, pa.int64()), pa.array(similarity, pa.float64()),
+                     pa.array(first, pa.int64()), pa.array(last, pa.int64())],
+                    ["doc_id", "item_id", "similarity", "first_word", "last_word"])
+
+    return docs.mapInArrow(run, "doc_id long, item_id long, similarity double, first_word long, last_word long")
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, last_word`` for every item found in a document.
 
     ``docs`` and ``items`` hold an id and a text in their first two columns.
     Null texts count as empty, and repeated rows give one result.  Items of
-    fewer than ``SEED_WORDS`` words can't be told from chance and are never
-    found.  The word range leaves out words of punctuation alone.
+    fewer than ``LEAST_WORDS`` words are never found.  The word range leaves
+    out words of punctuation alone.
     """
+    if min_similarity < 0.5:
+        raise ValueError("min_similarity must be 0.5 or more")
     docs = docs.toDF("doc_id", "text").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = items.toDF("item_id", "text").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    seeds = cut_lineage(item_seeds(items).distinct())
-    reach = items.agg(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    passages = cut_lineage(seeded_passages(docs, seed_table(seeds), reach).distinct()
-                           .withColumn("place", F.xxhash64("doc_id", "start", "passage")))
-
-    hits = passages.select("place", F.explode("seeds").alias("seed"))
-    counted = seeds.join(hits.groupBy("seed").count(), "seed")
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("count", 0.5).alias("usual"))
-    rare = counted.join(usual, "item_id").where(F.col("count") <= RARE_FACTOR * F.col("usual")).select("item_id", "seed")
-    pairs = hits.join(rare, "seed").select("place", "item_id").distinct()
-
-    def run(batches):
-        for batch in batches:
-            found = [aligned(a, b) for a, b in zip(texts(batch.column("text")), texts(batch.column("passage")))]
-            similarity, first, last = map(list, zip(*found)) if found else ([], [], [])
-            first, last = (np.array(x, np.int64) + batch.column("start").to_numpy() for x in (first, last))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("item_id"), pa.array(similarity, pa.float64()), pa.array(first), pa.array(last - 1)],
-                ["doc_id", "item_id", "similarity", "first_word", "last_word"])
-
-    return (pairs.join(passages.drop("seeds"), "place").join(items, "item_id")
-            .select("doc_id", "item_id", "start", "passage", "text")
-            .mapInArrow(run, "doc_id long, item_id long, similarity double, first_word long, last_word long")
-            .where(F.col("similarity") >= min_similarity))
+    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
+    found = []
+    for n in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).toArrow()
+        part = Items(part.column("item_id").to_pylist(), [t for c in part.column("text").chunks for t in texts(c)])
+        found.append(leaks_of(docs, part, min_similarity))
+    return functools.reduce(DataFrame.union, found).distinct()
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
