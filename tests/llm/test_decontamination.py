@@ -53,6 +53,23 @@ def test_copies_are_found(spark):
     assert without_leaks(docs.limit(0), tests).count() == 0
 
 
+def test_evenly_spread_edits_are_found(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    items = {i: rng.sample(words, n) for i, n in enumerate((15, 38, 60))}
+    rows, expected = [], set()
+    for item, text in items.items():
+        for every in (3, 4, 5):
+            for copy in ([f"x{i}" if i % every == every - 1 else w for i, w in enumerate(text)],
+                         [w for i, w in enumerate(text) if i % every != every - 1],
+                         [x for i, w in enumerate(text) for x in ((w, f"x{i}") if i % (every - 2) == 0 else (w,))]):
+                expected.add((len(rows), item))
+                rows.append((len(rows), " ".join(rng.choices(words, k=50) + copy + rng.choices(words, k=50))))
+    leaks = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                         spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == expected
+
+
 def test_a_widely_copied_version_is_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "PASS_CHARS", 100)  # several passes
     item = [f"w{i}" for i in range(38)]
