@@ -76,7 +76,12 @@ def test_groups_of_documents(spark):
 
     kept = first_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(component.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(component.values())
+
+    # Rows that repeat an id or have none.
+    rows = [(None, base[0]), (7, base[0]), (7, base[1])] * 3 + [(None, base[2])] * 2
+    kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, base[0]), (7, base[1]), (None, base[2])], key=str)
 
 
 def test_empty_table(spark):

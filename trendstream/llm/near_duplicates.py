@@ -106,11 +106,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: the document with the smallest ``doc_id`` of each group stays."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("row"))
-    return rows.join(first, F.col("row_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+    """``docs`` without near duplicates: one row with the smallest ``doc_id`` of each group stays."""
+    # Ids may repeat or be missing, so rows are told apart by a number that is stored with them.
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    groups = near_duplicate_groups(rows.select("number", "row.text"), "number").select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
+    first = (rows.select("number", order.alias("order")).join(groups, "number")
+             .groupBy("component_id").agg(F.min("order").alias("order")).select("order.number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
