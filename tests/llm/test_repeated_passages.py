@@ -37,6 +37,24 @@ def test_equals_counting_every_window(spark, window):
     assert got == dict(enumerate(plain(texts, window)))
 
 
+def test_slogans_repeated_within_one_document(spark):
+    slogan = lambda n, size: [f"s{n}w{i}" for i in range(size)]
+    texts = ["x " * 60, " ".join(slogan(0, 10) * 6)]
+    for n, (size, stretch) in enumerate([(1, 36), (2, 36), (3, 40), (7, 49), (10, 46), (10, 98), (20, 60), (34, 70), (40, 80), (49, 98)], 1):
+        texts.append(" ".join([f"before{n}", *(slogan(n, size) * stretch)[:stretch], f"after{n}"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeated_passages(docs).collect()}
+    assert got == dict(enumerate(plain(texts, 35)))
+    assert got[0] == (60, 60, "") and got[1][1] == 60
+
+
+def test_equals_counting_every_window_of_a_whole_table(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    rows = docs.select("doc_id", "text").collect()
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeated_passages(docs).collect()}
+    assert got == {r.doc_id: row for r, row in zip(rows, plain([r.text for r in rows], 35))}
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "a b")], "doc_id long, text string")

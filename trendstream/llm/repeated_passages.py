@@ -79,8 +79,10 @@ def recurring_windows(docs: DataFrame, window: int) -> DataFrame:
     dealt out once.
     """
     again = F.count("*").over(Window.partitionBy("phrase"))
+    # A slogan that repeats within one stretch of text may pick its phrase in a single row.
+    within = F.size(F.array_distinct("windows")) < F.size("windows")
     same = F.count("*").over(Window.partitionBy("phrase", "hash"))
-    return (picked_phrases(docs, window).withColumn("times", again).where("times > 1")
+    return (picked_phrases(docs, window).withColumn("times", again).where((F.col("times") > 1) | within)
             .select("key", "check", "phrase", "first", F.posexplode("windows").alias("at", "hash"))
             .withColumn("times", same).where("times > 1")
             .groupBy("phrase", "key", "check", "first").agg(F.expr("bit_or(shiftleft(1L, at))").alias("mask"))
