@@ -33,6 +33,15 @@ def texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+#: ASCII letters in lower case, digits and all bytes above 0x7F stay; any other byte becomes a space.
+TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
+
+
+def terms(text: bytes) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters of a text, A-Z in lower case."""
+    return text.translate(TERM_BYTES).split()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit hashes whose every bit depends on every bit of ``values``."""
     x = values.astype(np.uint64, copy=True)
