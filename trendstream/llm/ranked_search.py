@@ -109,9 +109,9 @@ class Shard:
         at, _ = spans(self.starts[docs], self.starts[docs + 1])
         block = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(docs))))
         block = np.repeat(block, self.starts[docs + 1] - self.starts[docs])
-        summaries = np.zeros((len(first), self.width), np.int64)
-        np.maximum.at(summaries, (block, self.codes[at]), self.parts[at])
-        return docs, first, summaries
+        summaries = np.zeros(len(first) * self.width, np.int64)
+        np.maximum.at(summaries, block * self.width + self.codes[at], self.parts[at])
+        return docs, first, summaries.reshape(len(first), self.width)
 
     def scores(self, docs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Full scores of ``docs`` for the terms that ``wanted`` marks."""
