@@ -32,7 +32,7 @@ from trendstream.sources import intake
 from trendstream.sources.tables import (RESULT_WIRE, STATUS_WIRE, SUBSCRIPTIONS, TEXT_RELAY, read_stream_table_in,
                                         read_table)
 from trendstream.sources.topics import TopicSink
-from trendstream.streaming.rankings import start_running_top_k
+from trendstream.streaming.rankings import start_many_top_k, start_running_top_k
 from trendstream.streaming.runner import (AVAILABLE_NOW, BatchState, StreamSettings, every,
                                           run_until_caught_up, start_foreach_batch)
 
@@ -115,8 +115,8 @@ def start_recent_trends(source: DataFrame, settings: StreamSettings, publishers=
     posted = F.try_to_timestamp(F.regexp_extract("created_at", r"\A[A-Z][a-z]{2} (.*)\z", 1), F.lit("MMM dd HH:mm:ss Z yyyy"))
     tokens = (tokens.select("kind", "token", posted.alias("posted_at")).where("posted_at is not null")
               .select(F.window("posted_at", "1 hour", "10 minutes").start.alias("window_start"), "kind", "token"))
-    return start_running_top_k(tokens, ["window_start", "kind"], settings, name, publishers,
-                               few_groups=False, only_changed=True)
+    return start_many_top_k(tokens, "window_start TIMESTAMP, kind STRING", settings, name, publishers,
+                            section=F.to_date("window_start"))
 
 
 def start_relay_rankings(relay_stream: DataFrame, settings: StreamSettings, publishers=None,
@@ -140,7 +140,7 @@ def start_trending_per_subscription(source: DataFrame, subs: DataFrame, settings
     st = st.withColumn("tokens", token_array(F.col("text"), (HASHTAG,), TOP_LEVEL_MIN_LENGTH))
     pairs = S.subscription_pairs(st, subs)
     tokens = pairs.select("sub_id", F.explode("tokens").alias("token"))
-    return start_running_top_k(tokens, ["sub_id"], settings, name, publishers, few_groups=False)
+    return start_many_top_k(tokens, "sub_id BIGINT", settings, name, publishers)
 
 
 def _settings(spark: SparkSession, name: str) -> StreamSettings:

@@ -1,9 +1,12 @@
 """Replaying the intake log, as a stream, into the snapshots of each arrival batch.
 
-A micro-batch of the stream may hold records of any arrival batch.  It adds
-its token counts to those stored before and writes the snapshots again from
-the earliest arrival batch that it touched; for every arrival batch, readers
-take the snapshot written last.
+A micro-batch of the stream may hold records of any arrival batch.  It writes
+the snapshots again from the earliest arrival batch that it touched; for every
+arrival batch, readers take the snapshot written last.
+
+Counts are kept twice: per arrival batch, by day, and as totals.  A token's
+count before the first touched batch is its total less its counts since then,
+so counts of earlier batches are not read again.
 """
 
 from __future__ import annotations
@@ -17,27 +20,42 @@ from trendstream.plans.replay import FIRST_DESIGN_BATCH_SECONDS, SEGMENT_SECONDS
 from trendstream.plans.results import pack_rankings, unpack_entries
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources.tables import STATUS_WIRE, read_stream_table_in
+from trendstream.streaming.layers import LayeredState
 from trendstream.streaming.runner import BatchState, StreamSettings, run_until_caught_up, start_foreach_batch
 
-COUNTS_SCHEMA = "batch BIGINT, kind STRING, token STRING, n BIGINT"
+COUNTS_SCHEMA = "day BIGINT, batch BIGINT, kind STRING, token STRING, n BIGINT"
+TOTALS_SCHEMA = "kind STRING, token STRING, n BIGINT"
 SNAPSHOTS_SCHEMA = "batch_start TIMESTAMP, kind STRING, snapshot STRING"
+BATCHES_A_DAY = SEGMENT_SECONDS // FIRST_DESIGN_BATCH_SECONDS
+
+
+def added_up(counts: DataFrame) -> DataFrame:
+    """Counts of the same thing as one row."""
+    return counts.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.sum("n").alias("n"))
+
+
+def counts_since(counted: LayeredState, totals: LayeredState, spark: SparkSession, batch_id: int, first: int) -> DataFrame:
+    """Counts per arrival batch from ``first`` on, and those of all earlier ones together as the batch before it."""
+    since = added_up(counted.before(spark, batch_id).where((F.col("day") >= first // BATCHES_A_DAY) & (F.col("batch") >= first))
+                     .drop("day"))
+    earlier = added_up(totals.before(spark, batch_id).unionByName(since.select("kind", "token", (-F.col("n")).alias("n"))))
+    return since.unionByName(earlier.where("n > 0").withColumn("batch", F.lit(first - 1)))
 
 
 def start_snapshot_replay(source: DataFrame, settings: StreamSettings, name: str = "snapshot-replay"):
     """Keep the snapshot of every arrival batch and kind; returns (query, snapshots)."""
-    counted = BatchState(settings.path("counts"))
+    counted = LayeredState(settings.path("counts"), COUNTS_SCHEMA, added_up, partition_by=["day"])
+    totals = LayeredState(settings.path("totals"), TOTALS_SCHEMA, added_up)
     snapshots = BatchState(settings.path("snapshots"))
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        added = counted.write(batch_counts(records), batch_id)
+        added = counted.write(batch_counts(records).withColumn("day", F.floor(F.col("batch") / BATCHES_A_DAY)), batch_id)
+        totals.write(added_up(added.select("kind", "token", "n")), batch_id)
         first = added.agg(F.min("batch")).first()[0]
         if first is None:
             return
-        # What arrived before the first touched batch only counts towards its totals.
-        batch = F.greatest(F.col("batch"), F.lit(first - 1)).alias("batch")
-        counts = (counted.read_all(records.sparkSession, before=batch_id + 1, schema=COUNTS_SCHEMA)
-                  .groupBy(batch, "kind", "token").agg(F.sum("n").alias("n")))
-        ranked = running_top_k(counts, ["kind"], segment_batches=SEGMENT_SECONDS // FIRST_DESIGN_BATCH_SECONDS)
+        counts = counts_since(counted, totals, records.sparkSession, batch_id + 1, first)
+        ranked = running_top_k(counts, ["kind"], segment_batches=BATCHES_A_DAY)
         ranked = ranked.where(F.col("batch") >= first).select(
             batch_start(F.col("batch"), FIRST_DESIGN_BATCH_SECONDS).alias("batch_start"), "kind", "rank", "token",
             F.col("total").alias("frequency"))
