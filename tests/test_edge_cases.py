@@ -44,7 +44,7 @@ CASES = {
 # Raw values that are not statuses at all, made up for the test (some deliberately corrupted).
 RAW = {"C14": b'{"limit":{"track":1}}', "C15": b'{"text": "#broken', "C16": b'{"text":null,"user":{"screen_name":"u"}}',
        "C17": b"\xff\xfe#bad", "C18": b"[1, 2]", "C19": b'"#just a string"', "C20": b'{"text": 42, "user": {"screen_name": "u"}}',
-       "C22": b'{"text": "#tail"} trailing', "C23": b'["#x"] ]x', "C24": b'  {"text": "#ok"}\r\n'}
+       "C22": b'{"text": "#tail"},"end"] trailing', "C23": b'["#x"] ]x', "C24": b'  {"text": "#ok"}\r\n'}
 
 
 @pytest.fixture(scope="module")

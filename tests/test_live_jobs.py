@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,11 +17,14 @@ from trendstream.operators.tokens import explode_tokens, token_totals
 from trendstream.plans import replay
 from trendstream.plans.trends import top_level_tokens
 from trendstream.sources import intake
-from trendstream.sources.topics import TopicSink, read_published
-from trendstream.streaming import archive, keyword_trends, snapshot_replay
+from trendstream.sources.topics import read_published
+from trendstream.streaming import archive, keyword_trends, snapshot_replay, trend_history
+from trendstream.streaming.runner import BatchState
 
 JOBS = [(archive.stream_archive_log, archive.ARCHIVE_LOG_SQL),
         (keyword_trends.stream_keyword_trends, keyword_trends.KEYWORD_TRENDS_SQL),
+        (keyword_trends.stream_keyword_trends_full_text, keyword_trends.KEYWORD_TRENDS_FULL_TEXT_SQL),
+        (trend_history.stream_trend_history, trend_history.TREND_HISTORY_SQL),
         (snapshot_replay.stream_replay_published_snapshots, replay.REPLAY_RUNNING_TOP_K_SQL)]
 
 
@@ -77,7 +83,26 @@ def test_the_live_command_resumes_and_publishes_only_matching_texts(spark, backl
     assert {r.topic for r in relayed.select("topic").distinct().collect()} == {"tags", "mention"}
     texts = relayed.where("topic = 'tags'").selectExpr("get_json_object(value, '$.text') as text")
     assert sorted(texts.collect()) == sorted(matching.where("text like '%#%'").select("text").collect())
-    charts = keyword_trends.published_charts(spark, TopicSink("files", path=f"{out}/results"))
+    charts = [json.loads(r.value) for r in BatchState(f"{out}/charts").latest(spark).collect()]
+    bars = [(c["kind"], *bar) for c in charts for bar in zip(range(1, 11), c["labels"], c["counts"])]
     expected = top_k(token_totals(explode_tokens(matching, "text", ("#", "@"), 3)), group=["kind"])
-    columns = ["kind", "rank", "token", "frequency"]
-    assert sorted(charts.select(columns).collect()) == sorted(expected.select(columns).collect())
+    assert sorted(bars) == sorted(map(tuple, expected.select("kind", "rank", "token", "frequency").collect()))
+
+
+def test_the_full_text_command_prints_statuses_and_its_ranking(spark, backlog, tmp_path):
+    # A process of its own shows what a user of the terminal sees.
+    command = ["live", "--source", os.path.join(backlog, "status_wire.parquet"), "--out", str(tmp_path), "--full-text",
+               "--keywords", "rt", "--catch-up", "--master", "local[2]"]
+    quiet = "--conf spark.ui.enabled=false --conf spark.ui.showConsoleProgress=false pyspark-shell"
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(keyword_trends.__file__))))
+    run = subprocess.run([sys.executable, "-m", "trendstream", *command], capture_output=True, timeout=300, cwd=root,
+                         env={**os.environ, "PYSPARK_SUBMIT_ARGS": quiet})
+    assert run.returncode == 0, run.stderr[-2000:]
+    relayed = read_published(spark, f"{tmp_path}/relay").collect()
+    assert {r.topic for r in relayed} == {"fulltext"}
+    shown = run.stdout + run.stderr
+    assert [t for t in (json.loads(r.value) for r in relayed) if f": {t}\n".encode() not in shown] == []
+    rows = BatchState(f"{tmp_path}/keyword-trends-full-text-top-k").latest(spark).collect()
+    assert all(f"rank={r.rank}, token={r.token}, frequency={r.frequency}" in run.stdout.decode() for r in rows) and rows
+    pairs = BatchState(f"{tmp_path}/results").latest(spark).collect()
+    assert {(r.key, int(r.value)) for r in pairs} == {(r.token, r.frequency) for r in rows}

@@ -66,11 +66,24 @@ def test_missing_offsets_do_not_depend_on_the_chunk(spark, chunk):
     assert got == {(p, a + 1, b - 1) for p in offsets for a, b in zip(offsets[p], offsets[p][1:]) if b > a + 1}
 
 
-def test_status_tables_of_parts_merge_into_the_whole(spark, sf0001):
+def test_a_stored_status_table_is_continued_in_any_order(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "status_wire")
-    even, odd = raw.where("wire_offset % 2 = 0"), raw.where("wire_offset % 2 = 1")
-    merged = status_table.status_table(odd, stored=status_table.status_table(even))
-    assert_same_rows(status_table.shown(merged), duck(sf0001), status_table.CURRENT_STATUSES_SQL)
+    odd = raw.where("wire_offset % 2 = 1")
+    for part in (odd, raw.where("wire_offset % 2 = 0"), odd):
+        status_table.StoredStatuses(str(tmp_path)).add(part)
+    assert_same_rows(status_table.StoredStatuses(str(tmp_path)).shown(spark), duck(sf0001), status_table.CURRENT_STATUSES_SQL)
+
+
+def test_a_later_notice_removes_a_stored_status_for_good(spark, tmp_path):
+    # Made-up records: two posts, a repost of the first, then a notice for it.
+    posts = ['{"id": 1, "text": "first"}', '{"id": 2, "text": "second"}', '{"id": 3, "text": "RT", "retweeted_status": {"id": 1}}']
+    parts = [posts, ['{"delete": {"status": {"id": 1}}}'], posts[:1]]
+    table, seen = status_table.StoredStatuses(str(tmp_path)), []
+    for i, values in enumerate(parts):
+        rows = spark.createDataFrame([(10 * i + n, v.encode()) for n, v in enumerate(values)], "wire_offset long, value binary")
+        table.add(rows.withColumn("arrived_at", F.timestamp_seconds("wire_offset")))
+        seen.append(sorted(r.status_id for r in table.shown(spark).collect()))
+    assert seen == [[1, 2, 3], [2], [2]]
 
 
 def test_hourly_trends_match_duckdb(spark, sf0001):

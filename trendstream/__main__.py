@@ -12,8 +12,10 @@ to its topic, and ``--rejects`` stores the records that the job cannot use.
     python -m trendstream live --source /data/status_wire --out /data/live --keywords vaccine "covid 19"
     python -m trendstream live --kafka broker:9092 --topics statuses --out /data/live --subscriptions /data/subs.parquet
 
-``live`` relays the selected statuses and publishes their rankings until it
-is stopped; started again with the same ``--out``, it resumes.
+``live`` relays the selected statuses, publishes their rankings and delivers
+the data of the dashboard's charts until it is stopped; started again with the
+same ``--out``, it resumes.  With ``--full-text`` it runs the second design:
+cleaned full texts, printed as they pass, and one hashtag ranking a minute.
 """
 
 from __future__ import annotations
@@ -29,18 +31,19 @@ from trendstream.plans.publishing import publish, store_rejects
 from trendstream.session import build_session
 from trendstream.sources.tables import STATUS_WIRE, read_stream_table
 from trendstream.sources.topics import TopicSink, read_kafka_log
-from trendstream.streaming.keyword_trends import start_keyword_trends
+from trendstream.streaming.keyword_trends import (CHARTS, start_charts, start_keyword_trends,
+                                                  start_keyword_trends_full_text)
 from trendstream.streaming.runner import AVAILABLE_NOW, StreamSettings, every, run_until_caught_up
 
 
 def _jobs():
     from trendstream.plans import (approx, discovery, ingest, log_health, relay, replay, reposts, results, status_table,
                                    subscriptions, trends)
-    from trendstream.streaming import archive, keyword_trends, snapshot_replay
+    from trendstream.streaming import archive, keyword_trends, snapshot_replay, trend_history
     from trendstream.streaming import jobs as streams
     out = {}
     for module in (trends, discovery, reposts, ingest, status_table, relay, results, subscriptions, replay, approx,
-                   log_health, streams, archive, keyword_trends, snapshot_replay):
+                   log_health, streams, archive, keyword_trends, snapshot_replay, trend_history):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
@@ -59,19 +62,27 @@ def _subscriptions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = StreamSettings(args.out, dict(AVAILABLE_NOW) if args.catch_up else every(args.seconds))
+    seconds = args.seconds or (60 if args.full_text else 10)
+    settings = StreamSettings(args.out, dict(AVAILABLE_NOW) if args.catch_up else every(seconds))
+    on_error = "skip" if args.full_text else "raise"
     names = dict(pair.split("=", 1) for pair in args.rename)
     if args.kafka:
-        source = read_kafka_log(spark, args.kafka, args.topics)
-        relay = results = TopicSink("kafka", servers=args.kafka, names=names)
+        source = read_kafka_log(spark, args.kafka, args.topics, fail_on_data_loss=not args.full_text)
+        relay = results = charts = TopicSink("kafka", servers=args.kafka, names=names, on_error=on_error)
     else:
-        source = read_stream_table(spark, args.source, STATUS_WIRE)
-        relay, results = (TopicSink("files", path=settings.path(p), names=names) for p in ("relay", "results"))
-    queries = start_keyword_trends(source, _subscriptions(spark, args), settings, relay, results)
+        source = read_stream_table(spark, args.source, STATUS_WIRE, ignore_missing=args.full_text)
+        relay, results, charts = (TopicSink("files", path=settings.path(p), names=names, on_error=on_error)
+                                  for p in ("relay", "results", CHARTS))
+    start = start_keyword_trends_full_text if args.full_text else start_keyword_trends
+    ranking = start(source, _subscriptions(spark, args), settings, relay, results)
+    if args.catch_up:
+        run_until_caught_up(ranking)
+    if not args.full_text:
+        charting, _ = start_charts(spark, results, settings, charts)
+        if args.catch_up:
+            run_until_caught_up(charting)
     if not args.catch_up:
         spark.streams.awaitAnyTermination()
-    for query in queries:
-        run_until_caught_up(query)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -98,8 +109,9 @@ def main(argv: list[str] | None = None) -> int:
     chosen.add_argument("--keywords", nargs="+", help="words or phrases to select, instead of stored subscriptions")
     live.add_argument("--languages", nargs="+", default=[])
     live.add_argument("--rename", nargs="+", default=[], metavar="TOPIC=NAME",
-                      help="other names for the topics hashtag, mention and ranked_tags")
-    live.add_argument("--seconds", type=int, default=10, help="time between rankings")
+                      help="other names for the topics hashtag, mention, fulltext, ranked_tags, ranked_pairs and charts")
+    live.add_argument("--full-text", action="store_true", help="rank the hashtags of cleaned full texts")
+    live.add_argument("--seconds", type=int, help="time between rankings; 10, or 60 with --full-text")
     live.add_argument("--catch-up", action="store_true", help="stop once everything that has arrived is ranked")
     live.add_argument("--master")
     args = parser.parse_args(argv)

@@ -16,26 +16,21 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\n\r"
 
 
-
-
 def lossy_utf8(binary: Column) -> Column:
     """The bytes as UTF-8 text, each invalid sequence replaced by U+FFFD."""
     return F.make_valid_utf8(binary.cast("string"))
 
 
-# Stands behind a document while it is parsed, to show that nothing else does.
-END_MARK = "end"
-
-
 def parse_document(text: Column) -> Column:
     """VARIANT of a JSON document, or null unless the text is exactly one.
 
     The parser stops after the first document, so the text is parsed as the
-    first element of an array whose second and last element is a mark.
+    first of two elements of an array.  The second one is the text's own hash,
+    which no text can contain by plan or by chance.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    alone = lambda w: ((F.try_variant_get(w, "$[1]", "string") == END_MARK)
-                       & F.variant_get(w, "$[2]", "variant").isNull())
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = lambda w: F.try_variant_get(w, "$[1]", "bigint") == mark
     # transform() gives the parsed array a name, so that it is parsed once.
     return F.get(F.transform(F.array(wrapped), lambda w: F.when(alone(w), F.variant_get(w, "$[0]", "variant"))), F.lit(0))
 

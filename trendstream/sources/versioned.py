@@ -49,6 +49,12 @@ def list_dirs(spark: SparkSession, folder: str, prefix: str) -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, so that a stream can wait for files in it."""
+    fs, hpath = _fs(spark, folder)
+    fs.mkdirs(hpath)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the write of ``path`` finished (it carries the success marker)."""
     fs, hpath = _fs(spark, f"{path.rstrip('/')}/{SUCCESS}")

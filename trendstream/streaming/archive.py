@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources.tables import PARTITION_LOG, read_stream_table_in
 from trendstream.sources.topics import as_log_table
-from trendstream.streaming.layers import LayeredState
+from trendstream.sources.layers import LayeredState
 from trendstream.streaming.runner import BatchState, StreamSettings, run_until_caught_up, start_foreach_batch
 
 RECORD = ["topic", "partition_id", "partition_offset"]

@@ -11,7 +11,6 @@ folder below the session's checkpoint root.
 
 from __future__ import annotations
 
-import logging
 import sys
 
 from pyspark import cloudpickle
@@ -36,8 +35,6 @@ from trendstream.streaming.rankings import start_many_top_k, start_running_top_k
 from trendstream.streaming.runner import (AVAILABLE_NOW, BatchState, StreamSettings, every,
                                           run_until_caught_up, start_foreach_batch)
 
-LOG = logging.getLogger("trendstream.streaming")
-
 # Refresh intervals of the two designs, for continuously running jobs:
 # StreamSettings(checkpoint, FIRST_DESIGN_TRIGGER) and so on.
 FIRST_DESIGN_TRIGGER = every(10)
@@ -315,15 +312,15 @@ def stream_ingest_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("wire_offset", "topic", "text")
 
 
-def _echo_statuses(rows) -> None:
-    log = logging.getLogger("trendstream.streaming.statuses")
+def print_statuses(rows) -> None:
+    """Print author and text of each status where it is processed: the terminal, or an executor's log."""
     for row in rows:
-        log.info("%s: %s", row["author"], row["text"])
+        print(f"{row['author']}: {row['text']}\n", end="", flush=True)
 
 
 def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sink: TopicSink,
                        name: str = "ingest-clean"):
-    """Raw records to cleaned full-text messages, with quarantine."""
+    """Raw records to cleaned full-text messages, which are also printed, with quarantine."""
     kept_state = BatchState(settings.path("cleaned"))
     quarantine = BatchState(settings.path("quarantine"))
 
@@ -337,7 +334,7 @@ def start_ingest_clean(source: DataFrame, settings: StreamSettings, fulltext_sin
         finally:
             decoded.unpersist()
         fulltext_sink.publish(ingest.fulltext_messages(kept), batch_id)
-        kept.foreachPartition(_echo_statuses)
+        kept.foreachPartition(print_statuses)
 
     return start_foreach_batch(source, settings, name, "append", handle, keep=False), kept_state
 
@@ -446,5 +443,5 @@ totals AS (SELECT to_timestamp(start) AS window_start, if(token[1] = '#', 'hasht
              count(*) AS frequency FROM windows GROUP BY ALL)""" + ranked("totals", partition="window_start, kind")
 
 
-# The status echo runs in Python workers; ship this module's code with the tasks.
+# Statuses are printed by Python workers; ship this module's code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

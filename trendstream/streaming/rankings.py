@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.ranking import TOP_K, top_k
-from trendstream.streaming.layers import LayeredState
+from trendstream.sources.layers import LayeredState
 from trendstream.streaming.runner import BatchState, StreamSettings, start_foreach_batch
 
 Publisher = Callable[[DataFrame, int], None]

@@ -20,7 +20,7 @@ from trendstream.plans.replay import FIRST_DESIGN_BATCH_SECONDS, SEGMENT_SECONDS
 from trendstream.plans.results import pack_rankings, unpack_entries
 from trendstream.session import fresh_checkpoint_path
 from trendstream.sources.tables import STATUS_WIRE, read_stream_table_in
-from trendstream.streaming.layers import LayeredState
+from trendstream.sources.layers import LayeredState
 from trendstream.streaming.runner import BatchState, StreamSettings, run_until_caught_up, start_foreach_batch
 
 COUNTS_SCHEMA = "day BIGINT, batch BIGINT, kind STRING, token STRING, n BIGINT"
