@@ -100,7 +100,7 @@ def test_routing_is_exactly_once_across_restarts(spark, chunks):
 
     def run():
         source = read_stream_table(spark, folder, "status_wire", max_files_per_trigger=1)
-        query, routed = jobs.start_ingest_route(source, settings, sink)
+        query, routed, _ = jobs.start_ingest_route(source, settings, sink)
         run_until_caught_up(query)
         return routed
 
@@ -260,3 +260,18 @@ def test_a_backlog_runs_in_several_bounded_batches(spark, chunks):
     run_until_caught_up(query)
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == len(chunks)
     assert _ranking(state.latest(spark)) == _batch_ranking(spark, spark.read.parquet(folder))
+
+
+def test_progress_reports_go_on_after_a_restart(spark, chunks, tmp_path, capsys):
+    settings = StreamSettings(str(tmp_path / "job"))
+    source = tmp_path / "source"
+    source.mkdir()
+    reported = []
+    for i, chunk in enumerate(chunks):
+        _write(str(source), chunk, i)
+        query, state, reports = jobs.start_ingest_counts(read_stream_table(spark, str(source), "status_wire"), settings)
+        run_until_caught_up(query)
+        reports.wait()
+        reported += [line for line in capsys.readouterr().out.splitlines() if line.startswith("hashtag: ")]
+    accepted = state.latest(spark).where("topic = 'hashtag'").first().accepted
+    assert reported == [f"hashtag: {n} statuses accepted" for n in range(100, accepted + 1, 100)]

@@ -31,6 +31,7 @@ from trendstream.sources import intake
 from trendstream.sources.tables import (RESULT_WIRE, STATUS_WIRE, SUBSCRIPTIONS, TEXT_RELAY, read_stream_table_in,
                                         read_table)
 from trendstream.sources.topics import TopicSink
+from trendstream.streaming.progress import ACCEPTED, TOTALS, ProgressReports
 from trendstream.streaming.rankings import start_many_top_k, start_running_top_k
 from trendstream.streaming.runner import (AVAILABLE_NOW, BatchState, StreamSettings, every,
                                           run_until_caught_up, start_foreach_batch)
@@ -248,64 +249,38 @@ def stream_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Ingest ------------------------------------------------------------------
 
-class RunningCounts:
-    """Running count per key across batches, reporting every ``every``-th."""
-
-    def __init__(self, state: BatchState, every_n: int = 100):
-        self.state = state
-        self.every_n = every_n
-
-    def add(self, spark: SparkSession, counts: DataFrame, batch_id: int, key: str = "topic") -> DataFrame:
-        prev = self.state.read(spark, batch_id - 1)
-        if prev is None and batch_id > 0:
-            raise RuntimeError(f"stored counts of batch {batch_id - 1} are missing")
-        merged = counts.select(key, F.col("n").cast("bigint").alias("accepted"),
-                               F.lit(0).cast("bigint").alias("before"))
-        if prev is not None:
-            merged = merged.unionByName(prev.select(key, "accepted", F.col("accepted").alias("before")))
-        totals = merged.groupBy(key).agg(F.sum("accepted").cast("bigint").alias("accepted"),
-                                         F.sum("before").cast("bigint").alias("before"))
-        current = self.state.write(totals.select(key, "accepted"), batch_id)
-        for row in totals.where(F.floor(F.col("accepted") / self.every_n)
-                                > F.floor(F.col("before") / self.every_n)).collect():
-            for passed in range(row["before"] // self.every_n + 1, row["accepted"] // self.every_n + 1):
-                print(f"{row[key]}: {passed * self.every_n} statuses accepted", flush=True)
-        return current
-
-
 def start_ingest_route(source: DataFrame, settings: StreamSettings, relay_sink: TopicSink,
                        name: str = "ingest-route"):
-    """Raw records to hashtag and mention relay messages, with quarantine and counts.
+    """Raw records to hashtag and mention relay messages, with quarantine and progress reports.
 
     Every output of a batch is written below a folder of its batch id; a
     replayed batch writes a newer version that replaces the earlier one, so
-    each record is routed once.
+    each record is routed once.  Returns (query, routed rows, reports).
     """
     routed_state = BatchState(settings.path("routed"))
     quarantine = BatchState(settings.path("quarantine"))
-    counts = RunningCounts(BatchState(settings.path("accepted"), bounded=True))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = ingest.decode_intake(batch).drop("value").persist()
-        try:
-            quarantine.write(decoded.where(F.col("reason").isNotNull())
-                             .select("wire_offset", "arrived_at", "reason"), batch_id)
-            routed = routed_state.write(ingest.route(decoded.where(F.col("reason").isNull())), batch_id)
-        finally:
-            decoded.unpersist()
+    def handle(decoded: DataFrame, batch_id: int) -> None:
+        quarantine.write(decoded.where(F.col("reason").isNotNull())
+                         .select("wire_offset", "arrived_at", "reason"), batch_id)
+        routed = routed_state.write(ingest.route(decoded.where(F.col("reason").isNull())), batch_id)
         relay_sink.publish(ingest.relay_object_messages(routed), batch_id)
-        counts.add(spark, routed.groupBy("topic").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    return start_foreach_batch(source, settings, name, "append", handle, keep=False), routed_state
+    decoded = ingest.decode_intake(source).drop("value")
+    usable = F.col("reason").isNull()
+    counted = decoded.observe(ACCEPTED, *[F.count_if(usable & F.col("text").contains(marker)).alias(topic)
+                                          for topic, marker in (("hashtag", HASHTAG), ("mention", MENTION))])
+    reports = ProgressReports(source.sparkSession, name)
+    return start_foreach_batch(counted, settings, name, "append", handle), routed_state, reports
 
 
 def stream_ingest_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The routing ingest as a stream; the routed rows after catching up."""
     st = _settings(spark, "stream-ingest-route")
-    query, routed = start_ingest_route(_status_stream(spark, tables_dir), st,
-                                       TopicSink("files", path=st.path("relay")))
+    query, routed, reports = start_ingest_route(_status_stream(spark, tables_dir), st,
+                                                TopicSink("files", path=st.path("relay")))
     run_until_caught_up(query)
+    reports.wait()
     rows = routed.read_all(spark)
     if rows is None:
         return spark.createDataFrame([], "wire_offset bigint, topic string, text string")
@@ -352,35 +327,29 @@ def stream_ingest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_ingest_counts(source: DataFrame, settings: StreamSettings, name: str = "ingest-counts"):
-    """Running accepted statuses per relay topic, reporting every hundredth."""
-    counted = ingest.routed_statuses(source).groupBy("topic").count()
+    """Running accepted statuses per relay topic, reporting every hundredth; returns (query, counts, reports)."""
+    topics = ("hashtag", "mention")
+    accepted = ingest.routed_statuses(source).observe(
+        ACCEPTED, *[F.count_if(F.col("topic") == topic).alias(topic) for topic in topics])
+    totals = accepted.groupBy("topic").agg(F.count(F.lit(1)).alias("accepted"))
+    totals = totals.observe(TOTALS, *[F.max(F.when(F.col("topic") == topic, F.col("accepted"))).alias(topic) for topic in topics])
     state = BatchState(settings.path("accepted"), bounded=True)
-    counts = RunningCounts(state)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        prev = state.read(changed.sparkSession, batch_id - 1)
-        totals = changed.select("topic", F.col("count").alias("total"))
-        # Update mode sends new totals; turn them into increments for the counter.
-        if prev is not None:
-            totals = totals.join(prev.select("topic", F.col("accepted").alias("was")), "topic", "left")
-        else:
-            totals = totals.withColumn("was", F.lit(0).cast("bigint"))
-        increments = totals.select("topic", (F.col("total") - F.coalesce("was", F.lit(0))).alias("n"))
-        counts.add(changed.sparkSession, increments, batch_id)
-
-    return start_foreach_batch(counted, settings, name, "update", handle), state
+    reports = ProgressReports(source.sparkSession, name)
+    # Two rows at most, so every trigger stores all of them and none reads what the last one stored.
+    query = start_foreach_batch(totals, settings, name, "complete", lambda rows, batch_id: state.write(rows, batch_id), keep=False)
+    return query, state, reports
 
 
 def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted statuses per relay topic after catching up, with milestones."""
     st = _settings(spark, "stream-ingest-counts")
-    query, state = start_ingest_counts(_status_stream(spark, tables_dir), st)
+    query, state, reports = start_ingest_counts(_status_stream(spark, tables_dir), st)
     run_until_caught_up(query)
+    reports.wait()
     latest = state.latest(spark)
     if latest is None:
         return spark.createDataFrame([], "topic string, accepted bigint, milestones bigint")
-    return latest.where(F.col("accepted") > 0).select(
-        "topic", "accepted", F.floor(F.col("accepted") / 100).cast("bigint").alias("milestones"))
+    return latest.select("topic", "accepted", F.floor(F.col("accepted") / 100).cast("bigint").alias("milestones"))
 
 
 # Dashboard ---------------------------------------------------------------
