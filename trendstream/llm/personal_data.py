@@ -4,13 +4,17 @@ Exact patterns with their checks (digit counts, Luhn, number range) give the
 base spans, which always count.  High-recall generators propose further,
 possibly overlapping spans in looser forms.  Gradient-boosted trees judge
 those by their format and context.  The trees learn from the proposals that
-the exact patterns accept or reject, and each kind's threshold is calibrated
-on proposals kept from learning.
+the exact patterns accept or reject and from altered copies of accepted ones,
+and each kind's threshold is calibrated on proposals kept from learning.
+
+What the trees find are addresses spelled with "at", and cards and phone
+numbers that stand so close to another number that a pattern takes both as one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +22,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.llm.boosting import BoostedTrees
-from trendstream.llm.words import read, texts
+from trendstream.llm.words import bounded_sample, read, texts
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    # No match starts within a run of digits, so a long run is read once.
+    "ip": re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: An e-mail address is such a name, an ``@`` and such a domain.
+NAME = re.compile(r"[A-Za-z0-9._%+-]")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Every numeric pattern matches within such a run.
 NUMERIC = re.compile(r"[+0-9][\x20().0-9+-]*")
 ADDRESS = re.compile(r"[A-Za-z0-9._%+@-]+")
 ADDRESS_CHARACTERS = frozenset(filter(ADDRESS.match, map(chr, range(128))))
 #: Looser forms: an address spelled with "at" in brackets or without a full domain, and any long group of digits.
-LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9.-]*[A-Za-z0-9]")
+LOOSE_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9.-]*[A-Za-z0-9]")
 LOOSE_NUMBER = re.compile(r"\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+#: A card or phone number in its usual form, next to other numbers.
+CLOSE_CARD = re.compile(r"(?<![0-9])(?=([0-9]{13,19}(?![0-9])|[0-9]{4}([\x20-])[0-9]{4}\2[0-9]{4}\2[0-9]{4}(?![0-9])))")
+CLOSE_PHONE = re.compile(r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])")
 CUE = re.compile(r"(?i)(e-?mail|mail|phone|tel|call|fax|card|visa|ip|host)\W*$")
 
-#: Documents whose proposals teach the trees, at most about; they are picked by a hash of the text.
+#: Documents whose proposals teach the trees, at most; they are picked by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 #: Share of accepted proposals that must be right, by kind, on proposals kept from learning.
 PRECISION = 0.99
@@ -77,11 +87,49 @@ def address_runs(text: str) -> list[tuple[int, int]]:
     return runs
 
 
+def addresses_in(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where e-mail addresses stand in such a run, from left to right, found from each ``@``."""
+    found, last, at = [], start, text.find("@", start, end)
+    while at >= 0:
+        domain = DOMAIN.match(text, at + 1, end)
+        first = at
+        while first > last and NAME.match(text[first - 1]):
+            first -= 1
+        last = at + 1
+        if domain and first < at:
+            found.append((first, domain.end()))
+            last = domain.end()
+        at = text.find("@", last, end)
+    return found
+
+
+class Taken:
+    """Places of a text that spans cover."""
+
+    def __init__(self, spans: list[Span]):
+        self.places: list[tuple[int, int]] = []
+        for start, end in sorted(span[1:] for span in spans):
+            if self.places and start < self.places[-1][1]:
+                self.places[-1] = self.places[-1][0], max(end, self.places[-1][1])
+            else:
+                self.places.append((start, end))
+
+    def free(self, start: int, end: int) -> bool:
+        after = bisect(self.places, (end,))
+        return after == 0 or self.places[after - 1][1] <= start
+
+    def take(self, start: int, end: int) -> None:
+        insort(self.places, (start, end))
+
+
 def base_spans(text: str, numbers: list[tuple[int, int]], addresses: list[tuple[int, int]]) -> tuple[list[Span], list[Span]]:
     """Spans that a pattern matches, by whether they pass its check."""
     good, bad = [], []
     for k, kind in enumerate(KINDS):
-        for start, end in addresses if kind == "email" else numbers:
+        if kind == "email":
+            good += [(k, *span) for run in addresses for span in addresses_in(text, *run)]
+            continue
+        for start, end in numbers:
             for m in PATTERNS[kind].finditer(text, start, end):
                 (good if passes(kind, m[0]) else bad).append((k, *m.span()))
     return good, bad
@@ -97,6 +145,8 @@ def loose_spans(text: str, numbers: list[tuple[int, int]], addresses: list[tuple
             digits = sum(map(str.isdigit, m[0]))
             dotted = m[0].count(".") == 3 and " " not in m[0]
             found.append((1 if dotted else 2 if digits >= 13 else 3, *m.span()))
+        found += [(2, *m.span(1)) for m in CLOSE_CARD.finditer(text, start, end)]
+        found += [(3, *m.span()) for m in CLOSE_PHONE.finditer(text, start, end)]
     return list(dict.fromkeys(found))
 
 
@@ -108,11 +158,22 @@ def features(text: str, span: Span) -> list[float]:
     groups = re.findall("[0-9]+", match)
     before, after = text[start - 1:start], text[end:end + 1]
     return [kind, len(match), len(digits), len(groups), max(map(len, groups), default=0), match.count("."), match.count("-"), match.count(" "),
-            match.startswith("+"), "@" in match, "." in match.partition("@")[2], len(digits) > 1 and luhn(digits),
+            match.startswith("+"), "@" in match, kind == 0 and "." in re.split(r"@|[(\[]at[)\]]", match)[-1], len(digits) > 1 and luhn(digits),
             bool(groups) and max(int(g[-4:]) if len(g) < 5 else 9999 for g in groups) <= 255,
             before.isalnum(), after.isalnum(), before in ("\"", "'", "="), bool(CUE.search(text[max(0, start - 12):start]))]
 
 
+def altered(text: str, start: int, end: int) -> list[tuple[str, Span, float]]:
+    """Copies of an e-mail address with other spellings (label 1), and with too short a domain (label 0)."""
+    name, _, domain = text[start:end].partition("@")
+    before, copies = text[max(0, start - 12):start], []
+    for at, rest, label in ((" (at) ", domain, 1.0), ("[at]", domain, 1.0), (" (at) ", domain.split(".")[0], 0.0),
+                            ("@", domain.split(".")[0], 0.0)):
+        copy = before + name + at + rest
+        copies.append((copy + text[end:end + 1], (0, len(before), len(copy)), label))
+    return copies
+
+
 WIDTH = len(features("", (0, 0, 0)))
 
 
@@ -125,11 +186,12 @@ def learn_spans(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[Booste
                 good, bad = base_spans(text, numeric_runs(text), address_runs(text))
                 rows += [features(text, s) for s in good + bad]
                 labels += [1.0] * len(good) + [0.0] * len(bad)
+                for copy, span, label in [c for k, *place in good if k == 0 for c in altered(text, *place)]:
+                    rows.append(features(copy, span))
+                    labels.append(label)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64())], ["x", "y"])
 
-    share = min(1.0, most / max(1, docs.count()))
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = picked.select("text").mapInArrow(run, "x array<double>, y double").orderBy("x", "y").toArrow()
+    sample = bounded_sample(docs, "doc_id", most).select("text").mapInArrow(run, "x array<double>, y double").orderBy("x", "y").toArrow()
     x = np.array(sample.column("x").to_pylist(), float).reshape(-1, WIDTH)
     y = sample.column("y").to_numpy()
     kept = np.arange(len(y)) % 4 == 0
@@ -140,7 +202,8 @@ def learn_spans(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[Booste
         order = np.argsort(-(p := model.predict(x[own])), kind="stable")
         right = np.cumsum(y[own][order]) / np.arange(1, len(order) + 1)
         if len(enough := np.flatnonzero(right >= PRECISION)):
-            thresholds[kind] = max(0.5, p[order][enough[-1]])
+            # Halfway to the next proposal, which would be one too many.
+            thresholds[kind] = max(0.5, np.append(p[order], 0.0)[enough[-1]:][:2].mean())
     return model, thresholds
 
 
@@ -158,12 +221,13 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def run(batches):
         for batch in batches:
-            base, proposed, rows, at = [], [], [], []
+            base, taken, proposed, rows, at = [], [], [], [], []
             for i, text in enumerate(map(bytes.decode, texts(batch.column("text")))):
                 numbers, addresses = numeric_runs(text), address_runs(text)
                 base.append(sorted(base_spans(text, numbers, addresses)[0]) if numbers or addresses else [])
+                taken.append(Taken(base[-1]))
                 for span in loose_spans(text, numbers, addresses):
-                    if all(span[2] <= start or end <= span[1] for _, start, end in base[-1]):
+                    if taken[-1].free(*span[1:]):
                         proposed.append(span)
                         rows.append(features(text, span))
                         at.append(i)
@@ -173,7 +237,8 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 p = model.predict(x)
                 for j in np.argsort(-p, kind="stable"):
                     kind, start, end = proposed[j]
-                    if p[j] >= thresholds[kind] and all(end <= s or e <= start for _, s, e in spans[at[j]]):
+                    if p[j] >= thresholds[kind] and taken[at[j]].free(start, end):
+                        taken[at[j]].take(start, end)
                         spans[at[j]].append(proposed[j])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_structs(base), as_structs([sorted(s) for s in spans])],
                                              ["doc_id", "base", "spans"])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.llm.words import read, texts
+from trendstream.llm.words import bounded_sample, read, texts
 
 #: Categories in chain order: columns of the labels and the value that counts as a yes.
 CATEGORIES = {"low_quality": ("quality", 0), "toxic": ("toxic", 1)}
@@ -102,13 +102,12 @@ def fit_chain(sample: Iterable[bytes], labels: np.ndarray) -> list[LinearModel]:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[LinearModel]:
-    """The chain for ``CATEGORIES``, learned from at most about ``most`` documents that have labels.
+    """The chain for ``CATEGORIES``, learned from at most ``most`` documents that have labels.
 
     Labels that are null or name an absent document are ignored.
     """
     known = labels.select(F.col("doc_id").alias("id"), *[(F.col(c) == v).cast("double").alias(k) for k, (c, v) in CATEGORIES.items()]).dropna()
-    share = min(1.0, most / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["id"])
+    picked = bounded_sample(known, "id", most).dropDuplicates(["id"])
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("id"))
               .select("id", "text", *CATEGORIES).toArrow().sort_by("id"))
     return fit_chain((t for chunk in sample.column("text").chunks for t in texts(chunk)), np.column_stack([sample.column(c).to_numpy() for c in CATEGORIES]))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.llm.boosting import BoostedTrees
-from trendstream.llm.words import read
+from trendstream.llm.words import bounded_sample, read
 
 #: (verdict, host, path prefix)
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -77,8 +77,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_c
     rows = rows.join(suffixes, "suffix")
 
     labelled = rows.where("fit is not null")
-    share = min(1.0, TRAINING_URLS / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()
+    sample = bounded_sample(labelled, "page_id", TRAINING_URLS).toPandas()
     x = np.column_stack([lexical(sample.url, sample.host, sample.path), sample.suffix_share, sample.suffix_hosts]).astype(float)
     model = BoostedTrees().fit(x, np.array([f["verdict"] == "block" for f in sample.fit], float))
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The same words for Java's and Python's regular expressions.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,6 +43,20 @@ def terms(text: bytes) -> list[bytes]:
     return text.translate(TERM_BYTES).split()
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int, count: int | None = None) -> DataFrame:
+    """About ``most`` of the ``rows``, and never more, picked by a hash of their ``key``; all rows if there are no more.
+
+    ``count`` is the number of rows, if it is known.  A key that many rows share
+    is picked or left with all of them, and the bound still holds.
+    """
+    count = rows.count() if count is None else count
+    if count <= most:
+        return rows
+    # 63 bits of the hash tell apart far more rows than any table holds.
+    place = F.shiftrightunsigned(F.xxhash64(key), 1)
+    return rows.where(place < (most << 63) // count).orderBy(place).limit(most)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit hashes whose every bit depends on every bit of ``values``."""
     x = values.astype(np.uint64, copy=True)
