@@ -57,6 +57,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text_col: st
     lines = cut_lineage(keyed.select("key", "site", F.explode(hashes).alias("line")).where(f"line != {line_hash(repr(''))}"))
     gone = (lines.select("key", "line").join(boilerplate_lines(lines, min_sites), "line")
             .groupBy("key").agg(F.collect_set("line").alias("gone")))
+    # Stored first, so that Spark can split the copies of one text, which share a key, in the join.
+    gone = cut_lineage(gone)
     kept = F.expr(f"filter(split(text, '\\n'), l -> not array_contains(gone, {line_hash('l')}))")
     return (keyed.join(gone, "key", "left")
             .withColumn("kept", F.when(F.col("gone").isNotNull(), kept))

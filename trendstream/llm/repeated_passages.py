@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstream.llm.words import read, run_hashes, texts
+from trendstream.session import cut_lineage
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 12
@@ -148,7 +149,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 start, size, shard = row + 1, 0, []
 
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    return (keyed.join(recurring_windows(keyed.select("key", "check", "text"), window), ["key", "check"], "left")
+    # Stored first, so that Spark can split the copies of one text, which share a key, in the join.
+    recurring = cut_lineage(recurring_windows(keyed.select("key", "check", "text"), window))
+    return (keyed.join(recurring, ["key", "check"], "left")
             .select("doc_id", "text", "marks")
             .mapInArrow(run, f"doc_id {kind}, n_words long, n_removed long, kept_text string"))
 
