@@ -37,12 +37,12 @@ from trendstream.streaming.runner import AVAILABLE_NOW, StreamSettings, every, r
 
 
 def _jobs():
-    from trendstream.plans import (approx, discovery, ingest, log_health, relay, replay, reposts, results, status_table,
+    from trendstream.plans import (approx, discovery, forecast, ingest, log_health, relay, replay, reposts, results, status_table,
                                    subscriptions, trends)
     from trendstream.streaming import archive, keyword_trends, snapshot_replay, trend_history
     from trendstream.streaming import jobs as streams
     out = {}
-    for module in (trends, discovery, reposts, ingest, status_table, relay, results, subscriptions, replay, approx,
+    for module in (trends, discovery, forecast, reposts, ingest, status_table, relay, results, subscriptions, replay, approx,
                    log_health, streams, archive, keyword_trends, snapshot_replay, trend_history):
         for name in dir(module):
             fn = getattr(module, name)
