@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.text import HASHTAG
 from trendstream.functions.time import utc_day
+from trendstream.operators.communities import communities
 from trendstream.operators.ranking import top_k
 from trendstream.operators.tokens import marker_prefilter, token_array
 from trendstream.plans.sql_common import STATUSES
@@ -30,19 +31,26 @@ def rising_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(gains, count_col="gain", group=["day"]).select("day", "rank", "token", "frequency", "gain")
 
 
-def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every hashtag, the ten others that most statuses use together with it.
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(a, b, statuses)``: how many statuses use two hashtags together, each unordered pair once.
 
-    Each unordered pair of a status is counted once and mirrored only after
-    counting.  A pair's partners are generated token by token, so a very long
-    status never has all its pairs in memory.
+    A pair's partners are generated token by token, so a very long status
+    never has all its pairs in memory.
     """
     st = statuses(read_table(spark, tables_dir, STATUS_WIRE), [], keep=[])
     tokens = F.array_sort(F.array_distinct(token_array(F.col("text"), (HASHTAG,), TOP_LEVEL_MIN_LENGTH)))
     sets = st.where(marker_prefilter(F.col("text"), (HASHTAG,))).select(tokens.alias("tokens")).where(F.size("tokens") > 1)
-    pairs = (sets.select("tokens", F.posexplode("tokens").alias("i", "a"))
-             .select("a", F.explode(F.slice("tokens", F.col("i") + 2, F.size("tokens"))).alias("b"))
-             .groupBy("a", "b").agg(F.count("*").alias("statuses")))
+    return (sets.select("tokens", F.posexplode("tokens").alias("i", "a"))
+            .select("a", F.explode(F.slice("tokens", F.col("i") + 2, F.size("tokens"))).alias("b"))
+            .groupBy("a", "b").agg(F.count("*").alias("statuses")))
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hashtag, the ten others that most statuses use together with it.
+
+    Pairs are mirrored only after they are counted.
+    """
+    pairs = hashtag_pairs(spark, tables_dir)
     both = pairs.select("statuses", F.inline(F.array(
         F.struct(F.col("a").alias("token"), F.col("b").alias("related")),
         F.struct(F.col("b").alias("token"), F.col("a").alias("related")))))
@@ -50,6 +58,16 @@ def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
         "token", "rank", "related", "statuses")
 
 
+def hashtag_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags sorted into topics by which ones are used together, so that a trend shows as one subject.
+
+    A topic is named by its first hashtag in code-point order.  Hashtags that
+    are always used alone have no topic and no row.
+    """
+    pairs = hashtag_pairs(spark, tables_dir).withColumnRenamed("statuses", "weight")
+    return communities(pairs).toDF("token", "topic")
+
+
 # Cross-check SQL (DuckDB).
 RISING_HASHTAGS_SQL = "WITH " + STATUSES + """,
 tokens AS (SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, unnest(string_split(text, ' ')) AS token

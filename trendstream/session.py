@@ -68,3 +68,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, with its true size.
+
+    For jobs that feed a result of joins into the next round.  A checkpoint
+    keeps the size that was estimated for it, and a join multiplies the sizes
+    of its sides, so after some twenty rounds that number alone has millions
+    of digits and planning never ends.
+    """
+    path = fresh_checkpoint_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
