@@ -1,5 +1,6 @@
 """Benchmark leaks: exact and edited copies are found, other documents are not."""
 
+import itertools
 import random
 
 import trendstream.llm.decontamination as decontamination
@@ -77,3 +78,32 @@ def test_a_widely_copied_version_is_found(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(version if i else item)) for i in range(1001)], "doc_id long, text string")
     tests = spark.createDataFrame([(1, " ".join(item)), (2, "a b c d e f g")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in leaked_items(docs, tests).collect()} == {(i, 1) for i in range(1001)}
+
+
+def test_items_of_common_words_are_found_like_by_aligning_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "COMMON_PAIR", 1)
+    rng = random.Random(11)
+    words, shares = [f"w{i}" for i in range(60)], [1 / (i + 1) for i in range(60)]
+    items = [rng.choices(words, shares, k=rng.randrange(5, 30)) for _ in range(60)]
+    texts = []
+    for _ in range(40):
+        copy = [w for w in rng.choice(items) if rng.random() > 0.15]
+        texts.append(" ".join(rng.choices(words, shares, k=15) + copy + rng.choices(words, shares, k=15)))
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if aligned(" ".join(item).encode(), text.encode())[0] >= 0.5}
+    found = leaked_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                         spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert 40 < len(expected) < 2000
+
+
+def test_many_items_share_common_pairs():
+    rng = random.Random(12)
+    words, shares = [f"w{i}" for i in range(20_000)], list(itertools.accumulate(1 / (i + 1) for i in range(20_000)))
+    texts = [rng.choices(words, cum_weights=shares, k=rng.randrange(20, 60)) for _ in range(40_000)]
+    items = decontamination.Items(list(range(len(texts))), [" ".join(t).encode() for t in texts])
+    document = [w for t in texts[:100] for w in t + rng.choices(words, cum_weights=shares, k=60)]
+    hashes = decontamination.word_hashes([w.encode() for w in document])
+    assert {item for item, _, _ in items.passages(hashes)} >= set(range(100))
+    # Every word of the document brings up few items, though its most common pairs are in thousands of them.
+    assert len(items.shared_pairs(hashes)[0]) < 100 * len(document)

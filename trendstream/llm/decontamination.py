@@ -7,7 +7,9 @@ Exact, edited and paraphrased copies are found in two steps:
    item of ``n`` words with a similarity of 0.5 or more always has at least
    ``n / 3 - 1`` of the item's pairs within ``2 * n`` words: each edit costs
    as much as it takes from the score.  So no copy is passed over, wherever
-   its edits are and however often it or another version occurs.
+   its edits are and however often it or another version occurs.  Of these
+   pairs, an item may do without the half that most other items share, and is
+   then looked for by its rarer ones.
 2. *Alignment.*  The passage around the pairs is aligned with the item by
    Smith-Waterman.  The score, as a share of what an exact copy would get,
    decides.
@@ -31,6 +33,8 @@ LEAST_WORDS = 5
 MIN_SIMILARITY = 0.5
 #: Characters of items that are looked up at once; more items take more passes over the documents.
 PASS_CHARS = 8_000_000
+#: A pair that items hold more often than this is common: an item does without it, if it may.
+COMMON_PAIR = 8
 #: log2 of the entries in the table that sorts out most pairs of a document.
 TABLE_BITS = 20
 
@@ -61,12 +65,25 @@ class Items:
         self.sizes = np.array([len(h) for h in self.hashes], np.int64)
         self.needed = np.maximum(1, -(-self.sizes // 3) - 1)
         pairs = np.concatenate([np.zeros(0, np.uint64), *map(pair_hashes, self.hashes)])
+        owners = np.repeat(np.arange(len(known)), self.sizes - 1)
+        seeds = self.rarer_pairs(pairs, owners)
+        pairs, owners = pairs[seeds], owners[seeds]
         order = np.argsort(pairs, kind="stable")
-        self.owners = np.repeat(np.arange(len(known)), self.sizes - 1)[order]
+        self.owners = owners[order]
         self.pairs, self.first, self.times = np.unique(pairs[order], return_index=True, return_counts=True)
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self.pairs >> np.uint64(64 - TABLE_BITS)] = True
 
+    def rarer_pairs(self, pairs: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Places of the pairs to look up; a copy needs one pair less for each that its item does without."""
+        _, number, times = np.unique(pairs, return_inverse=True, return_counts=True)
+        times = times[number]
+        order = np.lexsort((-times, owners))
+        nth = np.arange(len(order)) - np.searchsorted(owners, owners)  # owners are in order already
+        spared = (nth < self.needed[owners] // 2) & (times[order] > COMMON_PAIR)
+        self.needed = self.needed - np.bincount(owners[spared], minlength=len(self.needed))
+        return order[~spared]
+
     def shared_pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items and places of all their pairs in a document, in this order."""
         owners, places = [], []
